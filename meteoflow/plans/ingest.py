@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoflow.config import run_id
+from meteoflow.functions import parsing as P
 from meteoflow.functions.parsing import is_station_file_name
 from meteoflow.operators import clean
 from meteoflow.operators.ledger import new_ledger_rows, recorded_names
 from meteoflow.operators.merge import change_counts, last_wins
-from meteoflow.schemas import OBSERVATIONS, TableSpec
+from meteoflow.schemas import MEASURES, OBSERVATIONS, TableSpec
 from meteoflow.sources import station_files as sf
 from meteoflow.sources import tables
 
@@ -53,7 +54,7 @@ class LoadResult:
     pairs its rows touched, and per-file change counts when audited."""
 
     report: DataFrame
-    touched: DataFrame
+    touched: DataFrame | None = None
     changes: DataFrame | None = None
 
 
@@ -105,6 +106,7 @@ def load_station_files(
     *,
     reprocess: bool = False,
     audit: bool = False,
+    track_touched: bool = False,
     spec: TableSpec = OBSERVATIONS,
     sink: Callable[[DataFrame], None] | None = None,
 ) -> LoadResult:
@@ -112,80 +114,70 @@ def load_station_files(
 
     ``files``: file_key, file_name, arrival, has_lines. ``lines``: file_key,
     line_no, line. Keys are stringified in the report. With ``audit`` the
-    rows are compared with the stored ones before the merge. ``sink``
-    replaces the warehouse merge (for example a database upsert); it gets
-    one row per key.
+    rows are compared with the stored ones before the merge; with
+    ``track_touched`` the (station_id, year) pairs of the loaded rows are
+    kept. ``sink`` replaces the warehouse merge (for example a database
+    upsert); it gets one row per key.
     """
     tables.recover(spark, warehouse, spec)
-    run = run_id()
-    work = _load_folder(warehouse, run)
+    work = _load_folder(warehouse, run_id())
     files = files.select(
         F.col("file_key").cast("string").alias("file_key"), "file_name", "arrival", "has_lines"
     )
     lines = lines.select(F.col("file_key").cast("string").alias("file_key"), "line_no", "line")
-
     judged = clean.judged_station_lines(sf.station_lines_of(files, lines))
-    clean.file_verdicts(judged).write.mode("overwrite").parquet(f"{work}/verdicts")
-    verdicts = spark.read.parquet(f"{work}/verdicts")
 
-    ledger = tables.read_ledger(spark, warehouse)
-    recorded = recorded_names(ledger, spec.name)
-    statuses = _statuses(files, verdicts, recorded, reprocess)
+    # 1. File outcomes (one scan, two small aggregations).
+    recorded = recorded_names(tables.read_ledger(spark, warehouse), spec.name)
+    statuses = _statuses(files, clean.file_verdicts(judged), recorded, reprocess)
     statuses.write.mode("overwrite").parquet(f"{work}/statuses")
     statuses = spark.read.parquet(f"{work}/statuses")
 
+    # 2. Clean rows of the files that load (second scan); every line of
+    #    such a file is good, so the join with them is the whole filter.
     loading = statuses.where(F.col("status") == "candidate").select("file_key", "arrival")
-    rows = clean.clean_rows(judged, verdicts).join(loading, "file_key")
-    rows.select("file_key", "arrival", *spec.columns).write.mode("overwrite").parquet(f"{work}/rows")
+    good = judged.where(F.col("fault").isNull()).select(
+        "file_key", P.station_from_file_name(F.col("file_name")).alias("station_id"), "date", *MEASURES
+    )
+    good.join(loading, "file_key").write.mode("overwrite").parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
 
+    # 3. The report, materialized before the ledger changes.
     counts = rows.groupBy("file_key").agg(F.count(F.lit(1)).alias("n"))
-    report = (
-        statuses.join(counts, "file_key", "left")
-        .select(
-            "file_key",
-            "file_name",
-            "arrival",
-            F.when(F.col("status") == "candidate", F.lit("loaded"))
-            .otherwise(F.col("status"))
-            .alias("status"),
-            F.when(F.col("status") == "candidate", F.coalesce(F.col("n"), F.lit(0)))
-            .otherwise(F.lit(0))
-            .cast("long")
-            .alias("row_count"),
-            "reason",
-        )
-    )
-    report_path = f"{work}/report"
-    report.write.mode("overwrite").parquet(report_path)
-    report = spark.read.schema(REPORT_SCHEMA).parquet(report_path)
-
-    touched_path = f"{work}/touched"
-    rows.select("station_id", F.year("date").cast("int").alias("year")).distinct().write.mode(
-        "overwrite"
-    ).parquet(touched_path)
-    touched = spark.read.parquet(touched_path)
-
+    loads = F.col("status") == "candidate"
+    statuses.join(counts, "file_key", "left").select(
+        "file_key",
+        "file_name",
+        "arrival",
+        F.when(loads, F.lit("loaded")).otherwise(F.col("status")).alias("status"),
+        F.when(loads, F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("row_count"),
+        "reason",
+    ).write.mode("overwrite").parquet(f"{work}/report")
+    report = spark.read.schema(REPORT_SCHEMA).parquet(f"{work}/report")
+    loaded_rows = report.agg(F.sum("row_count")).first()[0] or 0
+
+    touched = None
+    if track_touched:
+        rows.select("station_id", F.year("date").cast("int").alias("year")).distinct().write.mode(
+            "overwrite"
+        ).parquet(f"{work}/touched")
+        touched = spark.read.parquet(f"{work}/touched")
     changes = None
     if audit:
         before = tables.read_table(spark, warehouse, spec)
         change_counts(before, rows, spec, "file_key").write.mode("overwrite").parquet(f"{work}/changes")
         changes = spark.read.parquet(f"{work}/changes")
 
-    if rows.limit(1).count() > 0:
+    # 4. Merge and publish, then 5. record the loaded names.
+    if loaded_rows > 0:
         source = last_wins(rows, spec, "arrival")
         if sink is None:
             tables.merge_into(spark, warehouse, spec, source)
         else:
             sink(source)
-
     loaded = report.where(F.col("status") == "loaded").select("file_name")
-    fresh_pairs = new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name)
-    fresh_pairs.write.mode("overwrite").parquet(f"{work}/ledger_rows")
-    fresh_pairs = spark.read.parquet(f"{work}/ledger_rows")
-    if fresh_pairs.limit(1).count() > 0:
-        tables.append_ledger(spark, warehouse, fresh_pairs)
-    for part in ("rows", "verdicts", "statuses", "ledger_rows"):
+    tables.append_ledger(spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name))
+    for part in ("rows", "statuses"):
         tables.remove_own_folder(spark, f"{work}/{part}")
     return LoadResult(report, touched, changes)
 
@@ -197,6 +189,7 @@ def ingest_delivery(
     *,
     reprocess: bool = False,
     audit: bool = False,
+    track_touched: bool = False,
 ) -> LoadResult:
     """Load one delivery folder of station files into the observation table.
 
@@ -208,7 +201,9 @@ def ingest_delivery(
         "file_key", "file_name", "arrival", (F.col("size") > 0).alias("has_lines")
     )
     lines = sf.read_station_text(spark, delivery_folder)
-    return load_station_files(spark, warehouse, files, lines, reprocess=reprocess, audit=audit)
+    return load_station_files(
+        spark, warehouse, files, lines, reprocess=reprocess, audit=audit, track_touched=track_touched
+    )
 
 
 def ingest_delivery_to_database(
@@ -324,11 +319,6 @@ def load_keyed_batch(
     source = rows.join(loaded, "file_name", "left_semi")
     if source.limit(1).count() > 0:
         tables.merge_into(spark, warehouse, spec, last_wins(source, spec, "_tag"))
-    fresh = new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name)
-    fresh.write.mode("overwrite").parquet(f"{work}/ledger_rows")
-    fresh = spark.read.parquet(f"{work}/ledger_rows")
-    if fresh.limit(1).count() > 0:
-        tables.append_ledger(spark, warehouse, fresh)
+    tables.append_ledger(spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name))
     tables.remove_own_folder(spark, f"{work}/batch")
-    tables.remove_own_folder(spark, f"{work}/ledger_rows")
     return report

@@ -209,7 +209,11 @@ def read_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def append_ledger(spark: SparkSession, warehouse: str, new_pairs: DataFrame) -> None:
-    """Append pairs (already checked to be absent); creates the ledger."""
+    """Append pairs (already checked to be absent); creates the ledger.
+
+    New files become visible only when the write commits, so the anti-join
+    that chose the pairs can read the same ledger in this job.
+    """
     new_pairs.select("file_name", "target_table").coalesce(1).write.mode("append").parquet(
         ledger_path(warehouse)
     )
