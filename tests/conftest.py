@@ -26,6 +26,7 @@ def spark():
     ):
         folder = tempfile.mkdtemp(prefix="meteoflow-tests-")
         session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
