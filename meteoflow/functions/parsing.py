@@ -110,19 +110,33 @@ def overflow_has_text(overflow: Column) -> Column:
 MEASURE_TEXT = dict(zip(MEASURES, RAW_FIELDS[1:]))
 
 
-def line_fault(n_fields: Column) -> Column:
-    """The first fault of a split line, or NULL for a good line.
+# Line faults in the order they are checked; aggregations carry the code
+# (a small integer keeps them on hash aggregation) and reports show the text.
+LINE_FAULTS = (
+    "fewer than three fields",
+    "text after the fourth field",
+    "not a yyyyMMdd calendar date",
+    "unreadable max_temp",
+    "unreadable min_temp",
+    "unreadable precipitation",
+)
+
+
+def line_fault_code(n_fields: Column) -> Column:
+    """1-based code of the first fault of a split line, NULL for a good line.
 
     Expects the columns of ``field_columns`` plus ``date``; ``n_fields`` is
     the number of tab-separated fields (at most five counted).
     """
-    unreadable = [
-        F.when(measure_is_unreadable(F.col(text)), F.lit(f"unreadable {name}"))
-        for name, text in MEASURE_TEXT.items()
+    checks = [
+        n_fields < 3,
+        overflow_has_text(F.col("overflow")),
+        F.col("date").isNull(),
+        *[measure_is_unreadable(F.col(text)) for text in MEASURE_TEXT.values()],
     ]
-    return F.coalesce(
-        F.when(n_fields < 3, F.lit("fewer than three fields")),
-        F.when(overflow_has_text(F.col("overflow")), F.lit("text after the fourth field")),
-        F.when(F.col("date").isNull(), F.lit("not a yyyyMMdd calendar date")),
-        *unreadable,
-    )
+    return F.coalesce(*[F.when(c, F.lit(i + 1)) for i, c in enumerate(checks)])
+
+
+def fault_text(code: Column) -> Column:
+    """The description of a fault code."""
+    return F.element_at(F.array(*[F.lit(t) for t in LINE_FAULTS]), code)

@@ -44,14 +44,15 @@ def judge_lines(fields: DataFrame) -> DataFrame:
     """Typed values and the first fault of each split line.
 
     Adds ``date`` and the three measures (whole units, NULL when missing or
-    unreadable) and ``fault`` (NULL for a good line).
+    unreadable) and ``fault``, the code of the first fault (NULL for a good
+    line; ``parsing.fault_text`` gives its description).
     """
     measures = [
         P.decode_measure(F.col(text)).alias(name)
         for name, text in P.MEASURE_TEXT.items()
     ]
     typed = fields.select("*", P.parse_date(F.col("date_text")).alias("date"), *measures)
-    return typed.withColumn("fault", P.line_fault(F.col("n_fields")))
+    return typed.withColumn("fault", P.line_fault_code(F.col("n_fields")))
 
 
 def judged_station_lines(station_lines: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def file_verdicts(judged: DataFrame) -> DataFrame:
     reason = F.coalesce(
         F.when(
             F.col("n_bad_lines") > 0,
-            F.concat(F.lit("bad line: "), F.col("first_fault")),
+            F.concat(F.lit("bad line: "), P.fault_text(F.col("first_fault"))),
         ),
         F.when(F.col("n_repeated_dates") > 0, F.lit("date on two lines")),
     )
@@ -110,8 +111,10 @@ def clean_rows(judged: DataFrame, verdicts: DataFrame | None = None) -> DataFram
     """
     if verdicts is None:
         verdicts = file_verdicts(judged)
-    good = judged.where(F.col("fault").isNull())
-    kept = good.join(rejected_keys(verdicts).select("file_key"), "file_key", "left_anti")
+    # Every line of an accepted file is good, so removing rejected files is
+    # the whole filter. A filter on ``fault`` here would be pushed below the
+    # projection and re-evaluate the parse for each use inside the filter.
+    kept = judged.join(rejected_keys(verdicts).select("file_key"), "file_key", "left_anti")
     return kept.select(
         "file_key",
         "line_no",
@@ -130,7 +133,7 @@ def faulty_lines(judged: DataFrame) -> DataFrame:
     dupes = repeated_dates(day_counts(judged)).withColumn("_repeated", F.lit(True))
     flagged = judged.join(dupes, ["file_key", "date"], "left")
     reason = F.coalesce(
-        F.col("fault"),
+        P.fault_text(F.col("fault")),
         F.when(F.col("_repeated"), F.lit("date also on another line")),
     )
     return flagged.where(reason.isNotNull()).select(

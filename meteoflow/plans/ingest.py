@@ -136,7 +136,7 @@ def load_station_files(
     # 2. Clean rows of the files that load (second scan); every line of
     #    such a file is good, so the join with them is the whole filter.
     loading = statuses.where(F.col("status") == "candidate").select("file_key", "arrival")
-    good = judged.where(F.col("fault").isNull()).select(
+    good = judged.select(
         "file_key", P.station_from_file_name(F.col("file_name")).alias("station_id"), "date", *MEASURES
     )
     good.join(loading, "file_key").write.mode("overwrite").parquet(f"{work}/rows")
@@ -172,7 +172,7 @@ def load_station_files(
     if loaded_rows > 0:
         source = last_wins(rows, spec, "arrival")
         if sink is None:
-            tables.merge_into(spark, warehouse, spec, source)
+            tables.merge_into(spark, warehouse, spec, source, staged=True)
         else:
             sink(source)
     loaded = report.where(F.col("status") == "loaded").select("file_name")

@@ -165,20 +165,26 @@ def recover(spark: SparkSession, warehouse: str, spec: TableSpec) -> int:
     return redone
 
 
-def merge_into(spark: SparkSession, warehouse: str, spec: TableSpec, source: DataFrame) -> None:
+def merge_into(
+    spark: SparkSession, warehouse: str, spec: TableSpec, source: DataFrame, staged: bool = False
+) -> None:
     """Upsert ``source`` (one row per key) into the warehouse table.
 
-    Steps: stage the incoming rows (this also cuts their lineage), find the
+    Steps: stage the incoming rows (this also cuts their lineage; skipped
+    when the caller says ``source`` already reads staged files), find the
     bucket folders they touch (at most ``spec.buckets`` small integers reach
     the driver), merge with only those folders, stage the result, publish it
     over the same folders, and release this run's staging folder.
     """
     recover(spark, warehouse, spec)
     folder = f"{_staging_root(warehouse, spec)}/{run_id()}"
-    incoming_path = f"{folder}/incoming"
     cols = [F.col(c) for c in spec.keys] + [F.col(c) for c in spec.update_columns]
-    source.select(*cols).write.mode("overwrite").parquet(incoming_path)
-    incoming = spark.read.parquet(incoming_path)
+    if staged:
+        incoming = source.select(*cols)
+    else:
+        incoming_path = f"{folder}/incoming"
+        source.select(*cols).write.mode("overwrite").parquet(incoming_path)
+        incoming = spark.read.parquet(incoming_path)
 
     target = read_table(spark, warehouse, spec, keep_bucket=True)
     if spec.partition_column:
