@@ -25,6 +25,8 @@ FROM s
   WHERE c.status = 'ok' AND r.endpoint = '/api/weather'
 ), c AS (
   SELECT request_id,
+         NULLIF(station_id, '') IS NOT NULL AS has_station,
+         NULLIF(date, '') IS NOT NULL AS has_second,
          NULLIF(station_id, '') AS f_station,
          TRY_CAST(NULLIF(date, '') AS DATE) AS f_second,
          CASE WHEN page_limit IS NULL THEN 10 ELSE COALESCE(TRY_CAST(page_limit AS BIGINT), 9223372036854775807) END AS lim,
@@ -34,7 +36,7 @@ FROM s
   SELECT c.request_id, c.lim, c.off, t.*,
          row_number() OVER (PARTITION BY c.request_id ORDER BY t.station_id, t.date) AS rn
   FROM c JOIN weather_data t
-    ON (c.f_station IS NULL OR t.station_id = c.f_station) AND (c.f_second IS NULL OR t.date = c.f_second)
+    ON (NOT c.has_station OR t.station_id = c.f_station) AND (NOT c.has_second OR t.date = c.f_second)
 )
 SELECT request_id, CAST(rn - off AS INTEGER) AS rank, station_id, date, max_temp, min_temp, precipitation
 FROM m WHERE rn > off AND rn - off <= lim
