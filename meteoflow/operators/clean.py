@@ -1,4 +1,4 @@
-"""Split, judge and clean station-file lines; reject faulty files whole.
+"""Split, assess and clean station-file lines; reject faulty files whole.
 
 A line is bad when it has fewer than three fields, text after the fourth
 field, a first field that is not a ``yyyyMMdd`` calendar date, or a measure
@@ -40,7 +40,7 @@ def split_fields(station_lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(fields: DataFrame) -> DataFrame:
+def assess_lines(fields: DataFrame) -> DataFrame:
     """Typed values and the first fault of each split line.
 
     Adds ``date`` and the three measures (whole units, NULL when missing or
@@ -55,13 +55,13 @@ def judge_lines(fields: DataFrame) -> DataFrame:
     return typed.withColumn("fault", P.line_fault_code(F.col("n_fields")))
 
 
-def judged_station_lines(station_lines: DataFrame) -> DataFrame:
-    return judge_lines(split_fields(station_lines))
+def assessed_station_lines(station_lines: DataFrame) -> DataFrame:
+    return assess_lines(split_fields(station_lines))
 
 
-def day_counts(judged: DataFrame) -> DataFrame:
+def day_counts(assessed: DataFrame) -> DataFrame:
     """Lines per file and date (NULL dates grouped together), with faults."""
-    return judged.groupBy("file_key", "date").agg(
+    return assessed.groupBy("file_key", "date").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("fault").alias("n_bad"),
         F.min("fault").alias("fault"),
@@ -75,12 +75,12 @@ def repeated_dates(days: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(judged: DataFrame) -> DataFrame:
+def file_verdicts(assessed: DataFrame) -> DataFrame:
     """One row per file with kept lines: counts and the rejection reason.
 
     ``reason`` is NULL for an accepted file.
     """
-    days = day_counts(judged)
+    days = day_counts(assessed)
     per_file = days.groupBy("file_key").agg(
         F.sum("n").alias("n_lines"),
         F.sum("n_bad").alias("n_bad_lines"),
@@ -104,17 +104,17 @@ def rejected_keys(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("reason").isNotNull()).select("file_key", "reason")
 
 
-def clean_rows(judged: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+def clean_rows(assessed: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Typed rows of the good lines of accepted files.
 
     Columns: file_key, line_no, file_name, station_id, date and measures.
     """
     if verdicts is None:
-        verdicts = file_verdicts(judged)
+        verdicts = file_verdicts(assessed)
     # Every line of an accepted file is good, so removing rejected files is
     # the whole filter. A filter on ``fault`` here would be pushed below the
     # projection and re-evaluate the parse for each use inside the filter.
-    kept = judged.join(rejected_keys(verdicts).select("file_key"), "file_key", "left_anti")
+    kept = assessed.join(rejected_keys(verdicts).select("file_key"), "file_key", "left_anti")
     return kept.select(
         "file_key",
         "line_no",
@@ -125,13 +125,13 @@ def clean_rows(judged: DataFrame, verdicts: DataFrame | None = None) -> DataFram
     )
 
 
-def faulty_lines(judged: DataFrame) -> DataFrame:
+def faulty_lines(assessed: DataFrame) -> DataFrame:
     """Every bad line and every line whose date repeats in its file.
 
     Keeps the raw ``line`` so a rejected file can be fixed and resent.
     """
-    dupes = repeated_dates(day_counts(judged)).withColumn("_repeated", F.lit(True))
-    flagged = judged.join(dupes, ["file_key", "date"], "left")
+    dupes = repeated_dates(day_counts(assessed)).withColumn("_repeated", F.lit(True))
+    flagged = assessed.join(dupes, ["file_key", "date"], "left")
     reason = F.coalesce(
         P.fault_text(F.col("fault")),
         F.when(F.col("_repeated"), F.lit("date also on another line")),
@@ -141,13 +141,13 @@ def faulty_lines(judged: DataFrame) -> DataFrame:
     )
 
 
-def key_problems(judged: DataFrame) -> DataFrame:
+def key_problems(assessed: DataFrame) -> DataFrame:
     """Files whose lines would break the key (station, date).
 
     One row per file and problem: ``null_key`` when a line's date is not a
     date, ``duplicate_key`` when two lines share a date.
     """
-    days = day_counts(judged)
+    days = day_counts(assessed)
     per_file = days.groupBy("file_key").agg(
         F.max(F.col("date").isNull()).alias("null_key"),
         F.max(F.col("date").isNotNull() & (F.col("n") > 1)).alias("duplicate_key"),

@@ -1,4 +1,4 @@
--- Every non-blank line of every station file, split and judged: the shared
+-- Every non-blank line of every station file, split and assessed: the shared
 -- first part of the cleaning statements.
 WITH f AS (
   SELECT file_id, file_name, delivery_id FROM station_files
@@ -29,14 +29,14 @@ WITH f AS (
     OR (c IS NOT NULL AND c NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null') AND NOT regexp_full_match(c, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
     AS bad_fields
   FROM t
-), judged AS (
+), assessed AS (
   SELECT j.*, bad_fields OR date IS NULL AS bad FROM j
 ), rejected AS (
-  SELECT file_id FROM judged GROUP BY file_id
+  SELECT file_id FROM assessed GROUP BY file_id
   HAVING bool_or(bad) OR count(date) > count(DISTINCT date)
 ), clean AS (
-  SELECT judged.file_id, judged.line_no, regexp_replace(f.file_name, '\.txt$', '') AS station_id,
-         judged.date, judged.max_temp, judged.min_temp, judged.precipitation
-  FROM judged JOIN f USING (file_id)
-  WHERE judged.file_id NOT IN (SELECT file_id FROM rejected)
+  SELECT assessed.file_id, assessed.line_no, regexp_replace(f.file_name, '\.txt$', '') AS station_id,
+         assessed.date, assessed.max_temp, assessed.min_temp, assessed.precipitation
+  FROM assessed JOIN f USING (file_id)
+  WHERE assessed.file_id NOT IN (SELECT file_id FROM rejected)
 )

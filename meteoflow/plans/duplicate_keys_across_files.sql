@@ -1,5 +1,5 @@
 -- Station-days carried by two or more accepted files (appended to
--- judged_lines.sql); NULL equals NULL when counting value sets.
+-- assessed_lines.sql); NULL equals NULL when counting value sets.
 SELECT station_id, date, count(DISTINCT file_id) AS n_files,
        count(DISTINCT coalesce(CAST(max_temp AS VARCHAR), '~') || '|' || coalesce(CAST(min_temp AS VARCHAR), '~')
                       || '|' || coalesce(CAST(precipitation AS VARCHAR), '~')) AS n_versions

@@ -125,18 +125,18 @@ def load_station_files(
         F.col("file_key").cast("string").alias("file_key"), "file_name", "arrival", "has_lines"
     )
     lines = lines.select(F.col("file_key").cast("string").alias("file_key"), "line_no", "line")
-    judged = clean.judged_station_lines(sf.station_lines_of(files, lines))
+    assessed = clean.assessed_station_lines(sf.station_lines_of(files, lines))
 
     # 1. File outcomes (one scan, two small aggregations).
     recorded = recorded_names(tables.read_ledger(spark, warehouse), spec.name)
-    statuses = _statuses(files, clean.file_verdicts(judged), recorded, reprocess)
+    statuses = _statuses(files, clean.file_verdicts(assessed), recorded, reprocess)
     statuses.write.mode("overwrite").parquet(f"{work}/statuses")
     statuses = spark.read.parquet(f"{work}/statuses")
 
     # 2. Clean rows of the files that load (second scan); every line of
     #    such a file is good, so the join with them is the whole filter.
     loading = statuses.where(F.col("status") == "candidate").select("file_key", "arrival")
-    good = judged.select(
+    good = assessed.select(
         "file_key", P.station_from_file_name(F.col("file_name")).alias("station_id"), "date", *MEASURES
     )
     good.join(loading, "file_key").write.mode("overwrite").parquet(f"{work}/rows")

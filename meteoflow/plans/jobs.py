@@ -37,16 +37,16 @@ def _station_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sf.station_lines_of(files, lines)
 
 
-def judged_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-blank station-file line, split, typed and judged."""
-    return clean.judged_station_lines(_station_lines(spark, folder))
+def assessed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-blank station-file line, split, typed and assessed."""
+    return clean.assessed_station_lines(_station_lines(spark, folder))
 
 
 def _with_file_id(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("file_key", "file_id")
 
 
-# --- reading and judging station files --------------------------------------
+# --- reading and assessing station files --------------------------------------
 
 def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Raw tab-separated fields of every non-blank station-file line."""
@@ -88,14 +88,14 @@ def decode_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Station files with a line whose date is missing or repeated."""
-    problems = clean.key_problems(judged_lines(spark, folder))
+    problems = clean.key_problems(assessed_lines(spark, folder))
     names = _t(spark, folder, "station_files").select(F.col("file_id").alias("file_key"), "file_name")
     return _with_file_id(problems.join(names, "file_key").select("file_key", "file_name", "problem"))
 
 
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every station file the load rejects whole, with the reason."""
-    verdicts = clean.rejected_keys(clean.file_verdicts(judged_lines(spark, folder)))
+    verdicts = clean.rejected_keys(clean.file_verdicts(assessed_lines(spark, folder)))
     files = _t(spark, folder, "station_files").select(
         F.col("file_id").alias("file_key"), "file_name", "delivery_id"
     )
@@ -106,12 +106,12 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Faulty lines with their raw text, for fixing and resending."""
-    return _with_file_id(clean.faulty_lines(judged_lines(spark, folder)))
+    return _with_file_id(clean.faulty_lines(assessed_lines(spark, folder)))
 
 
 def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Typed daily rows of every accepted station file."""
-    rows = clean.clean_rows(judged_lines(spark, folder))
+    rows = clean.clean_rows(assessed_lines(spark, folder))
     return _with_file_id(rows.select("file_key", "line_no", "station_id", "date", *MEASURES))
 
 
@@ -121,7 +121,7 @@ def duplicate_keys_across_files(spark: SparkSession, folder: str) -> DataFrame:
     ``n_versions`` counts distinct measure triples, NULL equal to NULL
     (distinct structs compare NULL fields as equal).
     """
-    rows = clean.clean_rows(judged_lines(spark, folder))
+    rows = clean.clean_rows(assessed_lines(spark, folder))
     triple = F.struct(*[F.col(m) for m in MEASURES])
     per_key = rows.groupBy("station_id", "date").agg(
         F.count_distinct(F.col("file_key")).alias("n_files"),
@@ -139,8 +139,8 @@ def pending_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names with at least one arrival that the load accepts."""
-    judged = judged_lines(spark, folder)
-    verdicts = clean.file_verdicts(judged)
+    assessed = assessed_lines(spark, folder)
+    verdicts = clean.file_verdicts(assessed)
     files = _t(spark, folder, "station_files").where(
         P.is_station_file_name(F.col("file_name"))
     )

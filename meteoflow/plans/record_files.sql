@@ -1,5 +1,5 @@
 -- The ledger after recording every accepted station file name under
--- weather_data (appended to judged_lines.sql).
+-- weather_data (appended to assessed_lines.sql).
 , accepted AS (
   SELECT DISTINCT f.file_name FROM f
   WHERE f.file_id IN (SELECT file_id FROM station_lines)

@@ -12,7 +12,7 @@ WITH fresh AS (
          s.avg_max_temp AS a1, f.avg_max_temp AS b1, s.avg_min_temp AS a2, f.avg_min_temp AS b2,
          s.total_precipitation AS a3, f.total_precipitation AS b3
   FROM weather_yearly_stats s FULL OUTER JOIN fresh f ON s.station_id = f.station_id AND s.year = f.year
-), judged AS (
+), assessed AS (
   SELECT station_id, year,
     CASE WHEN NOT stored THEN 'new'
          WHEN NOT recomputed THEN 'stale'
@@ -22,4 +22,4 @@ WITH fresh AS (
          THEN 'changed' END AS status
   FROM pairs
 )
-SELECT station_id, year, status FROM judged WHERE status IS NOT NULL
+SELECT station_id, year, status FROM assessed WHERE status IS NOT NULL
