@@ -30,14 +30,23 @@ def refresh_touched_yearly_stats(spark: SparkSession, warehouse: str, touched: D
     """Recompute only the station-years in ``touched`` (station_id, year).
 
     Each touched pair is recomputed from its whole year of stored
-    observations; the scan is limited to the touched stations' bucket
-    folders through a semi-join on the station.
+    observations. The scan reads only the bucket folders of the touched
+    stations: their bucket numbers (at most one per folder) are collected
+    and become a partition filter.
     """
-    pairs = touched.select("station_id", F.col("year").cast("int")).distinct()
-    observations = tables.read_table(spark, warehouse, OBSERVATIONS)
-    scoped = observations.join(
-        pairs.select("station_id").distinct(), "station_id", "left_semi"
-    ).withColumn("year", F.year("date"))
-    scoped = scoped.join(pairs, ["station_id", "year"], "left_semi").drop("year")
+    pairs = touched.select("station_id", F.col("year").cast("int").alias("year")).distinct()
+    spec = OBSERVATIONS
+    buckets = [
+        r[0]
+        for r in pairs.select(tables.bucket_of(spec, F.col("station_id")).alias("b")).distinct().collect()
+    ]
+    observations = tables.read_table(spark, warehouse, spec, keep_bucket=True).where(
+        F.col(spec.partition_column).isin(buckets)
+    )
+    scoped = (
+        observations.withColumn("year", F.year("date"))
+        .join(pairs, ["station_id", "year"], "left_semi")
+        .select(*spec.columns)
+    )
     tables.merge_into(spark, warehouse, YEARLY_STATS, yearly_stats(scoped))
     return tables.read_table(spark, warehouse, YEARLY_STATS)
