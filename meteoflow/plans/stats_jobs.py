@@ -35,7 +35,7 @@ def refresh_touched_yearly_stats(spark: SparkSession, warehouse: str, touched: D
     and become a partition filter.
     """
     pairs = touched.select("station_id", F.col("year").cast("int").alias("year")).distinct()
-    spec = OBSERVATIONS
+    spec = tables.stored_spec(spark, warehouse, OBSERVATIONS)
     buckets = [
         r[0]
         for r in pairs.select(tables.bucket_of(spec, F.col("station_id")).alias("b")).distinct().collect()

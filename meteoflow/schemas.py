@@ -81,6 +81,8 @@ YEARLY_STATS = TableSpec(
     schema=YEARLY_STATS_SCHEMA,
     keys=("station_id", "year"),
     update_columns=STAT_COLUMNS,
+    bucket_column="station_id",
+    buckets=16,
     sort_columns=("station_id", "year"),
 )
 

@@ -19,6 +19,8 @@ writer per table and gives readers no snapshot isolation.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,9 @@ from meteoflow.schemas import LEDGER_SCHEMA, LEDGER_TABLE, TableSpec
 
 SUCCESS_MARKER = "_SUCCESS"
 PUBLISHED_MARKER = "PUBLISHED"
+# Written beside a bucketed table's folders: the bucket count it was created
+# with. Spark skips names starting with '_' when reading the table.
+LAYOUT_FILE = "_layout"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -57,6 +62,22 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (never a caller's path)."""
     fs, p = _fs(spark, path)
@@ -89,6 +110,27 @@ def bucket_filter(spec: TableSpec, value) -> Column:
     return F.col(spec.partition_column) == bucket_of(spec, F.lit(value))
 
 
+def stored_spec(spark: SparkSession, warehouse: str, spec: TableSpec) -> TableSpec:
+    """``spec`` with the bucket count the stored table was created with.
+
+    Bucket counts are fixed when a table is first written (``write_table``
+    takes a count for large tables); every later read, filter and merge
+    must hash into the same number of folders.
+    """
+    if not spec.partition_column:
+        return spec
+    path = f"{table_path(warehouse, spec.name)}/{LAYOUT_FILE}"
+    if not path_exists(spark, path):
+        return spec
+    fields = dict(line.split("=", 1) for line in read_text(spark, path).split() if "=" in line)
+    return replace(spec, buckets=int(fields["buckets"]))
+
+
+def _record_layout(spark: SparkSession, warehouse: str, spec: TableSpec) -> None:
+    if spec.partition_column:
+        write_text(spark, f"{table_path(warehouse, spec.name)}/{LAYOUT_FILE}", f"buckets={spec.buckets}\n")
+
+
 def stored_schema(spec: TableSpec) -> T.StructType:
     """The declared columns plus the bucket folder column, if any."""
     fields = list(spec.schema.fields)
@@ -129,10 +171,17 @@ def _write(df: DataFrame, spec: TableSpec, path: str, mode: str = "overwrite", d
     writer.parquet(path)
 
 
-def write_table(df: DataFrame, warehouse: str, spec: TableSpec) -> None:
-    """Create or replace a table from rows that do not read from it."""
+def write_table(df: DataFrame, warehouse: str, spec: TableSpec, buckets: int | None = None) -> None:
+    """Create or replace a table from rows that do not read from it.
+
+    ``buckets`` overrides the spec's folder count for this table (raise it
+    with volume so a load rewrites a small share of the table).
+    """
+    if buckets:
+        spec = replace(spec, buckets=buckets)
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
     _write(_layout(rows, spec), spec, table_path(warehouse, spec.name))
+    _record_layout(df.sparkSession, warehouse, spec)
 
 
 def _staging_root(warehouse: str, spec: TableSpec) -> str:
@@ -153,6 +202,7 @@ def recover(spark: SparkSession, warehouse: str, spec: TableSpec) -> int:
 
     Returns how many staged merges were republished.
     """
+    spec = stored_spec(spark, warehouse, spec)
     root = _staging_root(warehouse, spec)
     redone = 0
     for name in subfolders(spark, root):
@@ -176,6 +226,7 @@ def merge_into(
     the driver), merge with only those folders, stage the result, publish it
     over the same folders, and release this run's staging folder.
     """
+    spec = stored_spec(spark, warehouse, spec)
     recover(spark, warehouse, spec)
     folder = f"{_staging_root(warehouse, spec)}/{run_id()}"
     cols = [F.col(c) for c in spec.keys] + [F.col(c) for c in spec.update_columns]
@@ -198,6 +249,7 @@ def merge_into(
     merged = upsert(target.select(*spec.columns), incoming, spec)
     _write(_layout(merged, spec), spec, f"{folder}/merged")
     _publish(spark, warehouse, spec, folder)
+    _record_layout(spark, warehouse, spec)
     remove_own_folder(spark, folder)
 
 

@@ -85,3 +85,19 @@ def test_warehouse_merge_is_idempotent_and_keeps_keys_unique(spark, base, delta)
     expected = {r[:2]: r for r in base}
     expected.update({r[:2]: r for r in delta})
     assert sorted(once, key=str) == sorted(expected.values(), key=str)
+
+
+def test_bucket_count_chosen_at_creation_is_kept_by_merges(spark):
+    from meteoflow.config import fresh_dir
+
+    warehouse = fresh_dir(spark, "layout")
+    base = [("S%02d" % i, D(2000, 1, 1), 1.0, 1.0, 1.0) for i in range(30)]
+    tables.write_table(spark.createDataFrame(base, OBSERVATION_SCHEMA), warehouse, OBSERVATIONS, buckets=5)
+    assert tables.stored_spec(spark, warehouse, OBSERVATIONS).buckets == 5
+    delta = [("S%02d" % i, D(2000, 1, 1), 2.0, None, 2.0) for i in range(0, 30, 3)]
+    tables.merge_into(spark, warehouse, OBSERVATIONS, spark.createDataFrame(delta, OBSERVATION_SCHEMA))
+    stored = tables.read_table(spark, warehouse, OBSERVATIONS, keep_bucket=True)
+    assert {r[0] for r in stored.select("station_id_bucket").distinct().collect()} <= set(range(5))
+    got = {r[0]: r[2] for r in stored.collect()}
+    assert len(got) == 30 and stored.count() == 30
+    assert all(got["S%02d" % i] == (2.0 if i % 3 == 0 else 1.0) for i in range(30))
