@@ -51,11 +51,13 @@ REPORT_SCHEMA = T.StructType(
 @dataclass
 class LoadResult:
     """Outcome of one load: the per-file report, the (station_id, year)
-    pairs its rows touched, and per-file change counts when audited."""
+    pairs its rows touched, per-file change counts when audited, and the
+    folder holding rejected files and their faulty lines, if any."""
 
     report: DataFrame
     touched: DataFrame | None = None
     changes: DataFrame | None = None
+    quarantine: str | None = None
 
 
 def _load_folder(warehouse: str, run: str) -> str:
@@ -107,6 +109,7 @@ def load_station_files(
     reprocess: bool = False,
     audit: bool = False,
     track_touched: bool = False,
+    quarantine: bool = True,
     spec: TableSpec = OBSERVATIONS,
     sink: Callable[[DataFrame], None] | None = None,
 ) -> LoadResult:
@@ -116,11 +119,14 @@ def load_station_files(
     line_no, line. Keys are stringified in the report. With ``audit`` the
     rows are compared with the stored ones before the merge; with
     ``track_touched`` the (station_id, year) pairs of the loaded rows are
-    kept. ``sink`` replaces the warehouse merge (for example a database
-    upsert); it gets one row per key.
+    kept. With ``quarantine`` the rejected files and every faulty line of
+    them (raw text and reason) are written to
+    ``<warehouse>/_quarantine/<run>/{files,lines}``. ``sink`` replaces the
+    warehouse merge (for example a database upsert); it gets one row per key.
     """
     tables.recover(spark, warehouse, spec)
-    work = _load_folder(warehouse, run_id())
+    run = run_id()
+    work = _load_folder(warehouse, run)
     files = files.select(
         F.col("file_key").cast("string").alias("file_key"), "file_name", "arrival", "has_lines"
     )
@@ -133,6 +139,16 @@ def load_station_files(
     statuses.write.mode("overwrite").parquet(f"{work}/statuses")
     statuses = spark.read.parquet(f"{work}/statuses")
 
+    set_aside = None
+    rejected = statuses.where(F.col("status") == "rejected")
+    if quarantine and rejected.limit(1).count() > 0:
+        set_aside = f"{warehouse.rstrip('/')}/_quarantine/{run}"
+        rejected.select("file_key", "file_name", "arrival", "reason").write.parquet(f"{set_aside}/files")
+        bad_files = spark.read.parquet(f"{set_aside}/files").select("file_key")
+        clean.faulty_lines(assessed.join(bad_files, "file_key", "left_semi")).write.parquet(
+            f"{set_aside}/lines"
+        )
+
     # 2. Clean rows of the files that load (second scan); every line of
     #    such a file is good, so the join with them is the whole filter.
     loading = statuses.where(F.col("status") == "candidate").select("file_key", "arrival")
@@ -179,7 +195,7 @@ def load_station_files(
     tables.append_ledger(spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name))
     for part in ("rows", "statuses"):
         tables.remove_own_folder(spark, f"{work}/{part}")
-    return LoadResult(report, touched, changes)
+    return LoadResult(report, touched, changes, set_aside)
 
 
 def ingest_delivery(

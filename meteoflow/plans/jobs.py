@@ -93,20 +93,28 @@ def validate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return _with_file_id(problems.join(names, "file_key").select("file_key", "file_name", "problem"))
 
 
+def _set_aside(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh quarantine folder and read it back."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every station file the load rejects whole, with the reason."""
+    """Every station file the load rejects whole, with the reason, written
+    to a quarantine folder apart from the loaded table."""
     verdicts = clean.rejected_keys(clean.file_verdicts(assessed_lines(spark, folder)))
     files = _t(spark, folder, "station_files").select(
         F.col("file_id").alias("file_key"), "file_name", "delivery_id"
     )
-    return _with_file_id(
-        verdicts.join(files, "file_key").select("file_key", "file_name", "delivery_id", "reason")
-    )
+    rejected = verdicts.join(files, "file_key").select("file_key", "file_name", "delivery_id", "reason")
+    return _set_aside(_with_file_id(rejected), "quarantine-files")
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Faulty lines with their raw text, for fixing and resending."""
-    return _with_file_id(clean.faulty_lines(assessed_lines(spark, folder)))
+    """Faulty lines with their raw text, written to a quarantine folder for
+    fixing and resending."""
+    return _set_aside(_with_file_id(clean.faulty_lines(assessed_lines(spark, folder))), "quarantine-lines")
 
 
 def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
