@@ -183,6 +183,11 @@ def yearly_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.yearly_stats(_t(spark, folder, "weather_data"))
 
 
+def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Days stored and days carrying each measure, per station and year."""
+    return stats.station_year_coverage(_t(spark, folder, "weather_data"))
+
+
 def filter_any_measure(spark: SparkSession, folder: str) -> DataFrame:
     """Stored observations with at least one measure."""
     return stats.filter_any_measure(_t(spark, folder, "weather_data"))
