@@ -88,9 +88,9 @@ def _statuses(files: DataFrame, verdicts: DataFrame, recorded: DataFrame, reproc
     df = df.select("file_key", "file_name", "arrival", status.alias("status"), reason.alias("reason"))
     if reprocess:
         return df
-    # Only the first pending, non-rejected arrival of a name loads; a group
-    # holds the arrivals of one name in one batch.
-    first = Window.partitionBy("file_name").orderBy("arrival", "file_key")
+    # Only the first pending, non-rejected arrival of a name loads: arrivals
+    # are ranked among the loadable ones of the same name in this batch.
+    first = Window.partitionBy("file_name", "status").orderBy("arrival", "file_key")
     rank = F.when(F.col("status") == "candidate", F.row_number().over(first))
     return df.withColumn(
         "status",

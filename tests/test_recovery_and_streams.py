@@ -103,3 +103,14 @@ def test_statistics_stream_equals_batch(spark, workdir):
     for k, v in want.items():
         for a, b in zip(got[k], v):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
+
+
+def test_in_one_batch_a_rejected_arrival_does_not_hide_a_later_clean_one(spark, workdir):
+    root = f"{workdir}/in"
+    write_files(f"{root}/d1", {"ST_Q.txt": tsv("19900101|x|1|1")})
+    write_files(f"{root}/d2", {"ST_Q.txt": tsv("19900101|5|1|1")})
+    write_files(f"{root}/d3", {"ST_Q.txt": tsv("19900101|7|1|1")})
+    warehouse = f"{workdir}/wh"
+    ingest_incremental(spark, root, warehouse, f"{workdir}/chk").awaitTermination()
+    assert table_rows(spark, warehouse) == [("ST_Q", __import__("datetime").date(1990, 1, 1), 0.5, 0.1, 0.1)]
+    assert rows(tables.read_ledger(spark, warehouse)) == [("ST_Q.txt", "weather_data")]
