@@ -52,7 +52,7 @@ REPORT_SCHEMA = T.StructType(
 class LoadResult:
     """Outcome of one load: the per-file report, the (station_id, year)
     pairs its rows touched, per-file change counts when audited, and the
-    folder holding rejected files and their faulty lines, if any."""
+    folder holding the faulty lines of rejected files, if any."""
 
     report: DataFrame
     touched: DataFrame | None = None
@@ -119,9 +119,10 @@ def load_station_files(
     line_no, line. Keys are stringified in the report. With ``audit`` the
     rows are compared with the stored ones before the merge; with
     ``track_touched`` the (station_id, year) pairs of the loaded rows are
-    kept. With ``quarantine`` the rejected files and every faulty line of
-    them (raw text and reason) are written to
-    ``<warehouse>/_quarantine/<run>/{files,lines}``. ``sink`` replaces the
+    kept. With ``quarantine`` every faulty line of the rejected files (raw
+    text, file name and reason) is written to ``<warehouse>/_quarantine/<run>``;
+    the rejected files themselves are the report's ``rejected`` rows, kept
+    under ``<warehouse>/_loads/<run>/report``. ``sink`` replaces the
     warehouse merge (for example a database upsert); it gets one row per key.
     """
     tables.recover(spark, warehouse, spec)
@@ -140,14 +141,10 @@ def load_station_files(
     statuses = spark.read.parquet(f"{work}/statuses")
 
     set_aside = None
-    rejected = statuses.where(F.col("status") == "rejected")
+    rejected = statuses.where(F.col("status") == "rejected").select("file_key")
     if quarantine and rejected.limit(1).count() > 0:
         set_aside = f"{warehouse.rstrip('/')}/_quarantine/{run}"
-        rejected.select("file_key", "file_name", "arrival", "reason").write.parquet(f"{set_aside}/files")
-        bad_files = spark.read.parquet(f"{set_aside}/files").select("file_key")
-        clean.faulty_lines(assessed.join(bad_files, "file_key", "left_semi")).write.parquet(
-            f"{set_aside}/lines"
-        )
+        clean.faulty_lines(assessed.join(rejected, "file_key", "left_semi")).write.parquet(set_aside)
 
     # 2. Clean rows of the files that load (second scan); every line of
     #    such a file is good, so the join with them is the whole filter.

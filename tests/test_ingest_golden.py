@@ -198,9 +198,8 @@ def test_rejected_files_and_faulty_lines_are_set_aside(spark, workdir):
     write_files(f"{workdir}/in/d1", {**FIRST, "bad.txt": tsv("19850101|1|1|1", "19850101|2|2|2", "19850102|x|1|1")})
     result = ingest.ingest_delivery(spark, f"{workdir}/in/d1", f"{workdir}/wh")
     assert result.quarantine is not None
-    files = rows(spark.read.parquet(f"{result.quarantine}/files").select("file_name"))
-    assert files == [("bad.txt",)]
-    lines = sorted(r["line"] for r in spark.read.parquet(f"{result.quarantine}/lines").collect())
+    assert [r["file_name"] for r in result.report.where("status = 'rejected'").collect()] == ["bad.txt"]
+    lines = sorted(r["line"] for r in spark.read.parquet(result.quarantine).collect())
     assert lines == ["19850101\t1\t1\t1", "19850101\t2\t2\t2", "19850102\tx\t1\t1"]
     write_files(f"{workdir}/in/d2", FIRST)
     assert ingest.ingest_delivery(spark, f"{workdir}/in/d2", f"{workdir}/wh2").quarantine is None
