@@ -167,7 +167,10 @@ def load_station_files(
         "reason",
     ).write.mode("overwrite").parquet(f"{work}/report")
     report = spark.read.schema(REPORT_SCHEMA).parquet(f"{work}/report")
-    loaded_rows = report.agg(F.sum("row_count")).first()[0] or 0
+    totals = report.agg(
+        F.sum("row_count").alias("rows"), F.count(F.when(F.col("status") == "loaded", 1)).alias("files")
+    ).first()
+    loaded_rows, loaded_files = totals["rows"] or 0, totals["files"]
 
     touched = None
     if track_touched:
@@ -188,8 +191,11 @@ def load_station_files(
             tables.merge_into(spark, warehouse, spec, source, staged=True)
         else:
             sink(source)
-    loaded = report.where(F.col("status") == "loaded").select("file_name")
-    tables.append_ledger(spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name))
+    if loaded_files:
+        loaded = report.where(F.col("status") == "loaded").select("file_name")
+        tables.append_ledger(
+            spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name)
+        )
     for part in ("rows", "statuses"):
         tables.remove_own_folder(spark, f"{work}/{part}")
     return LoadResult(report, touched, changes, set_aside)
@@ -332,6 +338,9 @@ def load_keyed_batch(
     source = rows.join(loaded, "file_name", "left_semi")
     if source.limit(1).count() > 0:
         tables.merge_into(spark, warehouse, spec, last_wins(source, spec, "_tag"))
-    tables.append_ledger(spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name))
+    if loaded.limit(1).count() > 0:
+        tables.append_ledger(
+            spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name)
+        )
     tables.remove_own_folder(spark, f"{work}/batch")
     return report
