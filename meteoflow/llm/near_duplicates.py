@@ -8,8 +8,9 @@ Where a class is empty in a set, the set sends the shingles of its ordinary
 prefix instead, of which similar sets share at least one.
 
 Sets that agree are first compared with one hub per agreement. Sets that are
-then in the same group need no further comparison; all others that agree are
-compared with each other, so no link between groups is lost.
+then in the same group need no further comparison. The others must also share
+a shingle early in one more order, rare ones first; all pairs that pass both
+filters are compared, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -81,6 +82,32 @@ def agreement_keys(shingles: np.ndarray, ends: np.ndarray, percent: int) -> np.n
     return np.concatenate(keys) if keys else shingles[:0]
 
 
+def _share_rare_shingle(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that can be similar by their rarest shingles.
+
+    Under the order that puts rare shingles first, similar sets share one early
+    enough in both for the rest to reach the needed overlap. Copies of one text
+    with different edits begin with their own edits and drop out here.
+    """
+    listed = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    early = F.expr(f"size - CAST(ceil(size * {percent} / 100) AS INT) + 1")
+    leading = (
+        listed.join(listed.groupBy("shingle").count(), "shingle")
+        .groupBy("node", "component", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ordered"))
+        .select("node", "component", "size", F.posexplode(F.slice("ordered", 1, early)).alias("place", "found"))
+        .where("found.count > 1")
+        .select("node", "component", (F.col("size") - F.col("place")).alias("left"), "size", "found.shingle")
+    )
+    other = leading.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "left", "size")])
+    reachable = F.least("left", "left_b") * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent
+    return (
+        leading.join(other, (leading["shingle"] == other["shingle"]) & (F.col("component") < F.col("component_b")) & reachable)
+        .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+        .distinct()
+    )
+
+
 def similar_groups(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
 ) -> DataFrame:
@@ -165,15 +192,8 @@ def similar_groups(
         "key", "node", F.coalesce("component", "node").alias("component")
     )
     several = apart.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = apart.join(several.select("key"), "key", "left_semi")
-    other = apart.select("key", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    rest = (
-        apart.withColumnRenamed("node", "a")
-        .join(other, "key")
-        .where("component < component_b")
-        .select("a", "b")
-        .distinct()
-    )
+    open_nodes = apart.join(several.select("key"), "key", "left_semi").select("node", "component").distinct()
+    rest = _share_rare_shingle(sets.join(open_nodes, "node"), percent)
     groups = connected_components(by_hub.unionByName(links(rest)))
     placed = described.select("doc_id", "n_shingles", "node").join(
         groups.withColumnRenamed("vertex", "node"), "node", "left"
