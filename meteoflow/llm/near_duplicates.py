@@ -56,6 +56,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
     return sets
 
 
+def _set_names(sets: list[np.ndarray]) -> pa.Array:
+    """One fingerprint per set, the same for equal sets."""
+    names = np.array([mix(s, 9).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
+    return pa.array(mix(names).view(np.int64))
+
+
 def agreement_keys(shingles: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two similar, unequal sets share at least one."""
     size = len(shingles)
@@ -120,58 +126,62 @@ def similar_groups(
     documents has a NULL ``component_id``.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.select(
+        doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(-1)).alias("doc"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    ends = size_classes(percent, 1 << 31)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = size_classes(percent, 1 << 31)
         for batch, data, offsets in text_blocks(batches):
             sets = shingle_sets(data, offsets, width)
-            names = np.array([mix(s, 9).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-            keys = [agreement_keys(s, ends, percent) for s in sets]
-            bounds = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(mix(names).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(keys).view(np.int64))),
-                ],
-                ["doc_id", "n_shingles", "node", "keys"],
+                [batch.column("doc_id"), batch.column("doc"), pa.array([len(s) for s in sets]), _set_names(sets)],
+                ["doc_id", "doc", "n_shingles", "node"],
             )
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
-            sets = shingle_sets(data, offsets, width)
-            names = np.array([mix(s, 9).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-            bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            keys = [agreement_keys(s, ends, percent) for s in shingle_sets(data, offsets, width)]
+            rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(mix(names).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets).view(np.int64))),
-                ],
-                ["node", "shingles"],
+                [batch.column("doc").take(pa.array(rows)), pa.array(np.concatenate(keys).view(np.int64))], ["doc", "key"]
             )
 
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in text_blocks(batches):
+            sets = shingle_sets(data, offsets, width)
+            bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            shingles = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([_set_names(sets), shingles], ["node", "shingles"])
+
     def stored(rows: DataFrame) -> DataFrame:
         path = fresh_dir(spark, "near-duplicates")
         rows.write.parquet(path)
         return spark.read.parquet(path)
 
-    described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, node long, keys array<long>"))
-    dealt = described.select("node", F.explode("keys").alias("key")).repartition("key")
-    hubs = dealt.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    agreeing = stored(dealt.join(hubs.select("key", "hub").hint("shuffle_hash"), "key").distinct())
+    described = stored(texts.mapInArrow(describe, "doc_id long, doc long, n_shingles long, node long"))
+    # Keys travel with ids, which compress better than set names.
+    dealt = texts.select("doc", "text").mapInArrow(send_keys, "doc long, key long").repartition("key")
+    hubs = dealt.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last")
+    named = described.select("doc", "node")
+    agreeing = stored(
+        dealt.join(hubs.select("key", "hub").hint("shuffle_hash"), "key")
+        .join(named, "doc")
+        .select("key", "node", F.col("hub").alias("doc"))
+        .distinct()
+        .join(named.withColumnRenamed("node", "hub"), "doc")
+        .select("key", "node", "hub")
+        .distinct()
+    )
+    several = agreeing.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
+    agreeing = agreeing.join(several.select("key"), "key", "left_semi")
 
-    no_id = F.lit(-1)
     involved = agreeing.select("node").distinct()
-    holders = (
-        described.join(involved, "node", "left_semi")
-        .groupBy("node")
-        .agg(F.coalesce(F.min("doc_id"), no_id).alias("holder"))
-    )
+    holders = described.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
     sets = stored(
-        texts.withColumn("holder", F.coalesce("doc_id", no_id))
-        .join(holders.select("holder"), "holder", "left_semi")
+        texts.join(holders.select("doc"), "doc", "left_semi")
+        .select("text")
         .mapInArrow(list_shingles, "node long, shingles array<long>")
         .dropDuplicates(["node"])
     )

@@ -46,15 +46,18 @@ class ToxicityChain:
         return found
 
 
-def _word_slots(docs: DataFrame) -> DataFrame:
+def _word_slots() -> Column:
     words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
     stems = F.array_distinct(F.transform(words, lambda word: F.substring(word, 1, STEM_LETTERS)))
 
     def slots(terms: Column, kind: int) -> Column:
         return F.transform(terms, lambda term: F.pmod(F.xxhash64(term, F.lit(kind)), F.lit(WORD_SLOTS)).cast("int"))
 
-    both = F.array_distinct(F.concat(slots(words, 0), slots(stems, 1)))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), both.alias("slots"))
+    return F.array_distinct(F.concat(slots(words, 0), slots(stems, 1)))
+
+
+def _with_slots(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _word_slots().alias("slots"))
 
 
 def _fit(slots, offsets, dense, target, chosen) -> SparseLogistic:
@@ -82,7 +85,7 @@ def train_chain(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    rows = _word_slots(docs.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")).join(wanted, "doc_id")
+    rows = _with_slots(docs.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")).join(wanted, "doc_id")
     rows = rows.toPandas().sort_values("doc_id", kind="stable")
     targets = [rows[f"is_{c}"].to_numpy(dtype=float) for c in categories]
     if any(len(np.unique(target)) < 2 for target in targets):
@@ -124,10 +127,25 @@ def score_texts(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
                 [batch.column("doc_id"), *(pa.array(column) for column in chances.T)], ["doc_id", *names]
             )
 
-    scored = _word_slots(docs).mapInArrow(score, ", ".join(["doc_id long", *(f"{name} double" for name in names)]))
+    scored = _with_slots(docs).mapInArrow(score, ", ".join(["doc_id long", *(f"{name} double" for name in names)]))
     return scored.withColumn("toxic", F.col(names[-1]) >= chain.threshold)
 
 
+def reject_toxic(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
+    """The rows whose text is not toxic, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(chain)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("slots")
+            offsets = found.offsets.to_numpy().astype(np.int64)
+            chance = shared.value.probabilities(found.flatten().to_numpy(), offsets - offsets[0])[:, -1]
+            yield batch.select(["row"]).filter(pa.array(chance < shared.value.threshold))
+
+    rows = docs.select(F.struct("*").alias("row"), _word_slots().alias("slots"))
+    return rows.mapInArrow(keep, rows.select("row").schema).select("row.*")
+
+
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a chain trained on the folder's labels."""
     docs = read_corpus(spark, folder)
