@@ -26,6 +26,7 @@ from meteoflow.config import fresh_dir
 from meteoflow.llm.components import connected_components
 from meteoflow.llm.corpus import read_corpus
 from meteoflow.llm.fingerprints import LOWER, Sequence, find_words, mix, text_blocks
+from meteoflow.llm.shared_names import shared_rows
 
 SHINGLE_WORDS = 3
 SIMILAR_PERCENT = 90
@@ -145,7 +146,7 @@ def similar_groups(
             keys = [agreement_keys(s, ends, percent) for s in shingle_sets(data, offsets, width)]
             rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(pa.array(rows)), pa.array(np.concatenate(keys).view(np.int64))], ["doc", "key"]
+                [batch.column("doc").take(pa.array(rows)), pa.array(np.concatenate(keys).view(np.int64))], ["doc", "name"]
             )
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,13 +163,12 @@ def similar_groups(
 
     described = stored(texts.mapInArrow(describe, "doc_id long, doc long, n_shingles long, node long"))
     # Keys travel with ids, which compress better than set names.
-    dealt = texts.select("doc", "text").mapInArrow(send_keys, "doc long, key long").repartition("key")
-    hubs = dealt.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last")
+    keys = texts.select("doc", "text").mapInArrow(send_keys, "doc long, name long")
     named = described.select("doc", "node")
     agreeing = stored(
-        dealt.join(hubs.select("key", "hub").hint("shuffle_hash"), "key")
+        shared_rows(keys)
         .join(named, "doc")
-        .select("key", "node", F.col("hub").alias("doc"))
+        .select(F.col("name").alias("key"), "node", F.col("first").alias("doc"))
         .distinct()
         .join(named.withColumnRenamed("node", "hub"), "doc")
         .select("key", "node", "hub")
