@@ -30,6 +30,8 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 LAST_ID = (1 << 63) - 1
 PLACE_BITS = 24
+#: Anchors only choose what is compared, so 48 of their 64 bits will do and travel lighter.
+SPARE_BITS = np.uint64(16)
 
 
 def _smallest_in(values: np.ndarray, width: int) -> np.ndarray:
@@ -58,7 +60,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
         bounds = np.flatnonzero(change)
         starts, ends = bounds[:-1], bounds[1:]
         good = valid[starts]
-        found.append((names[anchor[starts[good]]], starts[good] + low, ends[good] + low))
+        found.append((names[anchor[starts[good]]] >> SPARE_BITS, starts[good] + low, ends[good] + low))
     if not found:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     return tuple(np.concatenate(column) for column in zip(*found))
@@ -108,6 +110,8 @@ def remove_earlier_strings(docs: DataFrame, width: int = MATCH_BYTES) -> DataFra
         F.coalesce(doc_id, F.lit(LAST_ID)).alias("doc"),
         text.alias("text"),
     )
+    # Tells texts apart that share an id.
+    version = F.hash("text").alias("version")
 
     def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
@@ -126,11 +130,11 @@ def remove_earlier_strings(docs: DataFrame, width: int = MATCH_BYTES) -> DataFra
                 [
                     pa.array(names.view(np.int64)),
                     batch.column("doc").take(rows),
-                    batch.column("row_key").take(rows),
+                    batch.column("version").take(rows),
                     pa.array(starts - offsets[owner]),
                     pa.array([raw[a : b + width - 1] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
                 ],
-                ["name", "doc", "row_key", "start", "segment"],
+                ["name", "doc", "version", "start", "segment"],
             )
 
     def merge_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,20 +154,23 @@ def remove_earlier_strings(docs: DataFrame, width: int = MATCH_BYTES) -> DataFra
             start = batch.column("start").to_numpy()[owner] + at - offsets[owner]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row_key").take(pa.array(owner[opens])),
+                    batch.column("doc").take(pa.array(owner[opens])),
+                    batch.column("version").take(pa.array(owner[opens])),
                     pa.array(start[opens]),
                     pa.array(start[closes] + width),
                 ],
-                ["row_key", "start", "end"],
+                ["doc", "version", "start", "end"],
             )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             edges = np.zeros(len(data) + 1, dtype=np.int32)
-            for name, step in (("starts", 1), ("ends", -1)):
-                column = batch.column(name)
-                counts = column.value_lengths().fill_null(0).to_numpy()
-                np.add.at(edges, column.flatten().to_numpy() + np.repeat(offsets[:-1], counts), step)
+            spans = batch.column("spans")
+            owner = np.repeat(np.arange(len(batch)), spans.value_lengths().fill_null(0).to_numpy())
+            version, start, end = (column.to_numpy() for column in spans.flatten().flatten())
+            own = version == batch.column("version").to_numpy()[owner]
+            np.add.at(edges, (start + offsets[owner])[own], 1)
+            np.add.at(edges, (end + offsets[owner])[own], -1)
             covered = np.cumsum(edges[:-1]) > 0
             opens = covered.copy()
             opens[1:] &= ~covered[:-1]
@@ -182,21 +189,20 @@ def remove_earlier_strings(docs: DataFrame, width: int = MATCH_BYTES) -> DataFra
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    row_key = F.xxhash64("doc", "text")
     anchors = shared_names(texts.select("doc", "text").mapInArrow(name_anchors, "name long, doc long"))
     spans = (
         texts.join(anchors, "doc")
-        .withColumn("row_key", row_key)
-        .mapInArrow(cut_segments, "name long, doc long, row_key long, start long, segment binary")
+        .select("*", version)
+        .mapInArrow(cut_segments, "name long, doc long, version int, start long, segment binary")
         .repartition("name")
         .sortWithinPartitions("doc")
-        .mapInArrow(merge_scan, "row_key long, start long, end long")
-        .groupBy("row_key")
-        .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+        .mapInArrow(merge_scan, "doc long, version int, start long, end long")
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("version", "start", "end")).alias("spans"))
     )
     return (
-        texts.withColumn("row_key", row_key)
-        .join(spans, "row_key", "left")
+        texts.join(spans, "doc", "left")
+        .select("*", version)
         .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
 
