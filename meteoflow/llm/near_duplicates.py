@@ -5,7 +5,9 @@ that if all shingles are dealt into one class more than that, both sets agree
 on a whole class. Each class stands for one global order, in which its shingles
 come first: similar sets share their leading shingles under at least one order.
 Where a class is empty in a set, the set sends the shingles of its ordinary
-prefix instead, of which similar sets share at least one.
+prefix instead, of which similar sets share at least one. For low thresholds
+classes would hold too little: there a longer prefix alone is sent, and sets that
+share less of it than similar ones must are left out.
 
 Sets that agree are first compared with one hub per agreement. Sets that are
 then in the same group need no further comparison. The others must also share
@@ -30,6 +32,10 @@ from meteoflow.llm.shared_names import shared_rows
 
 SHINGLE_WORDS = 3
 SIMILAR_PERCENT = 90
+#: A prefix this share of a set longer holds that many more shingles of every similar set.
+LONGER = 10
+#: Below this similarity so many classes are needed that most hold a shingle or two and many none.
+CLASS_PERCENT = 88
 
 
 def size_classes(percent: int, most: int) -> np.ndarray:
@@ -68,6 +74,8 @@ def agreement_keys(shingles: np.ndarray, ends: np.ndarray, percent: int) -> np.n
     size = len(shingles)
     if not size:
         return shingles
+    if percent < CLASS_PERCENT:
+        return mix(np.sort(mix(shingles, 6))[: size - -(-size * percent // 100) + 1 + size // LONGER], 8)
     own = int(np.searchsorted(ends, size))
     place, value = mix(shingles, 5) >> np.uint64(32), mix(shingles, 6)
     keys = []
@@ -164,18 +172,18 @@ def similar_groups(
     described = stored(texts.mapInArrow(describe, "doc_id long, doc long, n_shingles long, node long"))
     # Keys travel with ids, which compress better than set names.
     keys = texts.select("doc", "text").mapInArrow(send_keys, "doc long, name long")
-    named = described.select("doc", "node")
+    sized = described.select("doc", "node", F.col("n_shingles").alias("size"))
     agreeing = stored(
-        shared_rows(keys)
-        .join(named, "doc")
-        .select(F.col("name").alias("key"), "node", F.col("first").alias("doc"))
-        .distinct()
-        .join(named.withColumnRenamed("node", "hub"), "doc")
-        .select("key", "node", "hub")
-        .distinct()
+        shared_rows(keys).join(sized, "doc").select(F.col("name").alias("key"), "node", "size").distinct()
+    )
+    if percent < CLASS_PERCENT:
+        # A similar set has at least ``percent`` of this one's size, and a prefix to match.
+        enough = agreeing.groupBy("node", "size").count().where(f"count > floor(size * {percent} / 100 / {LONGER})")
+        agreeing = agreeing.join(enough.select("node"), "node", "left_semi")
+    ends_of_keys = agreeing.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    agreeing = stored(
+        agreeing.join(ends_of_keys.where("hub < last").select("key", "hub"), "key").select("key", "node", "hub")
     )
-    several = agreeing.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
-    agreeing = agreeing.join(several.select("key"), "key", "left_semi")
 
     involved = agreeing.select("node").distinct()
     holders = described.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
