@@ -76,8 +76,8 @@ def field_columns(text: Column) -> list[Column]:
 
 
 def parse_date(text: Column) -> Column:
-    """Calendar date of an eight-digit ``yyyyMMdd`` field, else NULL."""
-    return F.when(text.rlike(DATE_DIGITS), F.try_to_date(text, DATE_PATTERN))
+    """Calendar date of an eight-digit ``yyyyMMdd`` field, else NULL; there is no year 0000."""
+    return F.when(text.rlike(DATE_DIGITS) & ~text.startswith("0000"), F.try_to_date(text, DATE_PATTERN))
 
 
 def is_missing_token(text: Column) -> Column:

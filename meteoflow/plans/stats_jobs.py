@@ -19,8 +19,9 @@ def refresh_yearly_stats(spark: SparkSession, warehouse: str) -> DataFrame:
     """Recompute every station-year and upsert into the statistics table.
 
     Returns the statistics table after the refresh. Running it twice gives
-    the same table.
+    the same table. A load that stopped while publishing is completed first.
     """
+    tables.recover(spark, warehouse, OBSERVATIONS)
     observations = tables.read_table(spark, warehouse, OBSERVATIONS)
     tables.merge_into(spark, warehouse, YEARLY_STATS, yearly_stats(observations))
     return tables.read_table(spark, warehouse, YEARLY_STATS)
@@ -32,8 +33,10 @@ def refresh_touched_yearly_stats(spark: SparkSession, warehouse: str, touched: D
     Each touched pair is recomputed from its whole year of stored
     observations. The scan reads only the bucket folders of the touched
     stations: their bucket numbers (at most one per folder) are collected
-    and become a partition filter.
+    and become a partition filter. A load that stopped while publishing is
+    completed first.
     """
+    tables.recover(spark, warehouse, OBSERVATIONS)
     pairs = touched.select("station_id", F.col("year").cast("int").alias("year")).distinct()
     spec = tables.stored_spec(spark, warehouse, OBSERVATIONS)
     buckets = [

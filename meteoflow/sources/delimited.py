@@ -15,25 +15,10 @@ from pyspark.sql import types as T
 
 from meteoflow.sources.tables import path_exists, remove_own_folder, SUCCESS_MARKER
 
-# Spark writes this character around a field that needs quoting; a value
-# that contains neither it nor the separator is written bare.
-NO_QUOTE = "\u0000"
-
-
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", null_value: str = "") -> None:
-    """Headerless delimited text; dates as yyyy-MM-dd."""
-    (
-        df.write.mode("overwrite")
-        .option("sep", sep)
-        .option("header", "false")
-        .option("nullValue", null_value)
-        .option("emptyValue", "")
-        .option("quote", NO_QUOTE)
-        .option("escapeQuotes", "false")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    """Headerless delimited text; dates as yyyy-MM-dd, strings exactly as stored."""
+    fields = [F.coalesce(df[f"`{name}`"].cast("string"), F.lit(null_value)) for name in df.columns]
+    df.select(F.concat_ws(sep, *fields).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_text_fields(spark: SparkSession, path: str, names: list[str], sep: str = "\t") -> DataFrame:

@@ -272,7 +272,7 @@ def append_ledger(spark: SparkSession, warehouse: str, new_pairs: DataFrame) ->
     New files become visible only when the write commits, so the anti-join
     that chose the pairs can read the same ledger in this job.
     """
-    new_pairs.select("file_name", "target_table").coalesce(1).write.mode("append").parquet(
+    new_pairs.select("file_name", "target_table").write.mode("append").parquet(
         ledger_path(warehouse)
     )
 

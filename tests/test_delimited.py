@@ -35,3 +35,10 @@ def test_staging_table_must_be_fresh(spark, workdir):
     delimited.bulk_load(spark, f"{workdir}/src", OBSERVATION_SCHEMA, f"{workdir}/staging")
     with pytest.raises(ValueError):
         delimited.bulk_load(spark, f"{workdir}/src", OBSERVATION_SCHEMA, f"{workdir}/staging")
+
+
+def test_strings_survive_export_and_load_as_stored(spark, workdir):
+    data = [(name, D(2000, 1, 1), 1.0, 2.0, 3.0) for name in (" a", "a ", "#a", 'a"b')]
+    delimited.write_delimited(spark.createDataFrame(data, OBSERVATION_SCHEMA), f"{workdir}/out")
+    loaded = delimited.bulk_load(spark, f"{workdir}/out", OBSERVATION_SCHEMA, f"{workdir}/staging")
+    assert sorted(r.station_id for r in loaded.collect()) == sorted(r[0] for r in data)
