@@ -176,14 +176,17 @@ def similar_groups(
     agreeing = stored(
         shared_rows(keys).join(sized, "doc").select(F.col("name").alias("key"), "node", "size").distinct()
     )
+    # The text that others were edited from shares most with them, so it makes the best hub.
+    shared = agreeing.groupBy("node", "size").agg(F.count("*").alias("n_shared"))
     if percent < CLASS_PERCENT:
         # A similar set has at least ``percent`` of this one's size, and a prefix to match.
-        enough = agreeing.groupBy("node", "size").count().where(f"count > floor(size * {percent} / 100 / {LONGER})")
-        agreeing = agreeing.join(enough.select("node"), "node", "left_semi")
-    ends_of_keys = agreeing.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    agreeing = stored(
-        agreeing.join(ends_of_keys.where("hub < last").select("key", "hub"), "key").select("key", "node", "hub")
+        shared = shared.where(f"n_shared > floor(size * {percent} / 100 / {LONGER})")
+    agreeing = agreeing.select("key", "node").join(shared.select("node", "n_shared"), "node")
+    hubs = agreeing.groupBy("key").agg(
+        F.max(F.struct("n_shared", "node")).alias("most"), F.min("node").alias("first"), F.max("node").alias("last")
     )
+    hubs = hubs.where("first < last").select("key", F.col("most.node").alias("hub"))
+    agreeing = stored(agreeing.join(hubs, "key").select("key", "node", "hub"))
 
     involved = agreeing.select("node").distinct()
     holders = described.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
