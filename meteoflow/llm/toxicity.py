@@ -147,9 +147,13 @@ def reject_toxic(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document, by a chain trained on the folder's labels."""
+    """Toxicity of every document, by a chain trained on the folder's labels.
+
+    Labels that teach nothing leave the probabilities NULL and no text toxic.
+    """
     docs = read_corpus(spark, folder)
     chain = train_chain(docs, read_corpus(spark, folder, "labels"))
     if chain is None:
-        raise ValueError("the labels need both values of every category")
+        unknown = [F.lit(None).cast("double").alias(f"p_{c}") for c in CATEGORIES]
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *unknown, F.lit(False).alias("toxic"))
     return score_texts(docs, chain)
