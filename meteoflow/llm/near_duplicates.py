@@ -12,7 +12,9 @@ share less of it than similar ones must are left out.
 Sets that agree are first compared with one hub per agreement. Sets that are
 then in the same group need no further comparison. The others must also share
 a shingle early in one more order, rare ones first; all pairs that pass both
-filters are compared, so no link between groups is lost.
+filters are compared, so no link between groups is lost. Before any comparison
+short outlines of both sets tell how much they differ at least, which leaves
+out most pairs that are not similar.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.config import fresh_dir
@@ -36,6 +38,8 @@ SIMILAR_PERCENT = 90
 LONGER = 10
 #: Below this similarity so many classes are needed that most hold a shingle or two and many none.
 CLASS_PERCENT = 88
+#: 64-bit words in a set's outline.
+OUTLINE_WORDS = 4
 
 
 def size_classes(percent: int, most: int) -> np.ndarray:
@@ -97,6 +101,20 @@ def agreement_keys(shingles: np.ndarray, ends: np.ndarray, percent: int) -> np.n
     return np.concatenate(keys) if keys else shingles[:0]
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """Which bits an odd number of shingles fall on; every shingle that two sets do not share flips one bit."""
+    bits = (mix(shingles, 10) % np.uint64(64 * OUTLINE_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=64 * OUTLINE_WORDS) & 1).view(np.int64)
+
+
+def _can_be_similar(percent: int, size_a: str, outline_a: str, size_b: str, outline_b: str) -> Column:
+    """Whether two sets differ by few enough shingles, as far as their sizes and outlines tell."""
+    flipped = sum(F.bit_count(F.col(outline_a)[k].bitwiseXOR(F.col(outline_b)[k])) for k in range(OUTLINE_WORDS))
+    return F.greatest(flipped, F.abs(F.col(size_a) - F.col(size_b))) * (100 + percent) <= (
+        F.col(size_a) + F.col(size_b)
+    ) * (100 - percent)
+
+
 def _share_rare_shingle(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets in different components that can be similar by their rarest shingles.
 
@@ -113,11 +131,18 @@ def _share_rare_shingle(sets: DataFrame, percent: int) -> DataFrame:
         .select("node", "component", "size", F.posexplode(F.slice("ordered", 1, early)).alias("place", "found"))
         .where("found.count > 1")
         .select("node", "component", (F.col("size") - F.col("place")).alias("left"), "size", "found.shingle")
+        .join(sets.select("node", "outline"), "node")
     )
-    other = leading.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "left", "size")])
+    other = leading.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "left", "size", "outline")])
     reachable = F.least("left", "left_b") * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent
     return (
-        leading.join(other, (leading["shingle"] == other["shingle"]) & (F.col("component") < F.col("component_b")) & reachable)
+        leading.join(
+            other,
+            (leading["shingle"] == other["shingle"])
+            & (F.col("component") < F.col("component_b"))
+            & reachable
+            & _can_be_similar(percent, "size", "outline", "size_b", "outline_b"),
+        )
         .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
@@ -162,7 +187,8 @@ def similar_groups(
             sets = shingle_sets(data, offsets, width)
             bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             shingles = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([_set_names(sets), shingles], ["node", "shingles"])
+            outlines = pa.array([outline(s) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([_set_names(sets), shingles, outlines], ["node", "shingles", "outline"])
 
     def stored(rows: DataFrame) -> DataFrame:
         path = fresh_dir(spark, "near-duplicates")
@@ -193,7 +219,7 @@ def similar_groups(
     sets = stored(
         texts.join(holders.select("doc"), "doc", "left_semi")
         .select("text")
-        .mapInArrow(list_shingles, "node long, shingles array<long>")
+        .mapInArrow(list_shingles, "node long, shingles array<long>, outline array<long>")
         .dropDuplicates(["node"])
     )
 
@@ -205,9 +231,12 @@ def similar_groups(
         union = F.size("of_a") + F.size("of_b") - common
         return pairs.join(left, "a").join(right, "b").where(common * 100 >= union * percent).select("a", "b")
 
-    by_hub = stored(
-        links(agreeing.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-    )
+    with_hub = agreeing.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    for side in ("a", "b"):
+        short = [F.size("shingles").alias(f"size_{side}"), F.col("outline").alias(f"outline_{side}")]
+        with_hub = with_hub.join(sets.select(F.col("node").alias(side), *short), side)
+    similar = _can_be_similar(percent, "size_a", "outline_a", "size_b", "outline_b")
+    by_hub = stored(links(with_hub.where(similar).select("a", "b")))
     grouped = connected_components(by_hub)
     apart = agreeing.join(grouped, agreeing["node"] == grouped["vertex"], "left").select(
         "key", "node", F.coalesce("component", "node").alias("component")
