@@ -10,11 +10,11 @@ feed it. For each file of the batch it decides one status:
 * ``loaded``   – its clean rows are upserted.
 
 Order of work, chosen so a crash at any point can be redone by rerunning:
-per-file verdicts are written first (one scan of the lines and two small
-aggregations), then the clean rows of the files that load (a second scan),
-then the report; only then is the table merged and published, and last the
-loaded names are appended to the ledger. Only file names, bucket numbers
-and counts reach the driver.
+the lines are parsed once and their typed values written, then the report made
+from them (two small aggregations); only then is the table merged and
+published, and last the loaded names are appended to the ledger. A folder load
+opens only files whose names are not in the ledger yet. Only file names,
+bucket numbers and counts reach the driver.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from meteoflow.config import run_id
 from meteoflow.functions import parsing as P
 from meteoflow.functions.parsing import is_station_file_name
 from meteoflow.operators import clean
-from meteoflow.operators.ledger import new_ledger_rows, recorded_names
+from meteoflow.operators.ledger import new_ledger_rows, pending_files, recorded_names
 from meteoflow.operators.merge import change_counts, last_wins
 from meteoflow.schemas import MEASURES, OBSERVATIONS, TableSpec
 from meteoflow.sources import station_files as sf
@@ -65,9 +65,9 @@ def _load_folder(warehouse: str, run: str) -> str:
 
 
 def _statuses(files: DataFrame, verdicts: DataFrame, recorded: DataFrame, reprocess: bool) -> DataFrame:
-    """File-level outcome before any row is loaded (``candidate`` = loads)."""
+    """The report: what happens to each file and how many rows it loads."""
     is_station = is_station_file_name(F.col("file_name"))
-    df = files.join(verdicts.select("file_key", F.col("reason").alias("fault")), "file_key", "left")
+    df = files.join(verdicts.select("file_key", "n_lines", F.col("reason").alias("fault")), "file_key", "left")
     if not reprocess:
         df = df.join(recorded.withColumn("_recorded", F.lit(True)), "file_name", "left")
     else:
@@ -77,7 +77,7 @@ def _statuses(files: DataFrame, verdicts: DataFrame, recorded: DataFrame, reproc
         .when(~F.col("has_lines"), F.lit("ignored"))
         .when(F.col("_recorded").isNotNull(), F.lit("skipped"))
         .when(F.col("fault").isNotNull(), F.lit("rejected"))
-        .otherwise(F.lit("candidate"))
+        .otherwise(F.lit("loaded"))
     )
     reason = (
         F.when(~is_station, F.lit("not a station file name"))
@@ -85,19 +85,16 @@ def _statuses(files: DataFrame, verdicts: DataFrame, recorded: DataFrame, reproc
         .when(F.col("_recorded").isNotNull(), F.lit(None))
         .when(F.col("fault").isNotNull(), F.col("fault"))
     )
-    df = df.select("file_key", "file_name", "arrival", status.alias("status"), reason.alias("reason"))
-    if reprocess:
-        return df
-    # Only the first pending, non-rejected arrival of a name loads: arrivals
-    # are ranked among the loadable ones of the same name in this batch.
-    first = Window.partitionBy("file_name", "status").orderBy("arrival", "file_key")
-    rank = F.when(F.col("status") == "candidate", F.row_number().over(first))
-    return df.withColumn(
-        "status",
-        F.when((F.col("status") == "candidate") & (rank > 1), F.lit("skipped")).otherwise(
-            F.col("status")
-        ),
-    )
+    df = df.select("file_key", "file_name", "arrival", status.alias("status"), "n_lines", reason.alias("reason"))
+    if not reprocess:
+        # Only the first pending, non-rejected arrival of a name loads: arrivals
+        # are ranked among the loadable ones of the same name in this batch.
+        first = Window.partitionBy("file_name", "status").orderBy("arrival", "file_key")
+        later = (F.col("status") == "loaded") & (F.row_number().over(first) > 1)
+        df = df.withColumn("status", F.when(later, F.lit("skipped")).otherwise(F.col("status")))
+    # Every line of a file that loads is good, so its lines are its rows.
+    rows = F.when(F.col("status") == "loaded", F.coalesce("n_lines", F.lit(0))).otherwise(F.lit(0))
+    return df.select("file_key", "file_name", "arrival", "status", rows.cast("long").alias("row_count"), "reason")
 
 
 def load_station_files(
@@ -116,7 +113,8 @@ def load_station_files(
     """Load one batch of station files into ``spec``'s table.
 
     ``files``: file_key, file_name, arrival, has_lines. ``lines``: file_key,
-    line_no, line. Keys are stringified in the report. With ``audit`` the
+    file_name, line_no, line; files that are skipped anyway need none. Keys are
+    stringified in the report. With ``audit`` the
     rows are compared with the stored ones before the merge; with
     ``track_touched`` the (station_id, year) pairs of the loaded rows are
     kept. With ``quarantine`` every faulty line of the rejected files (raw
@@ -131,47 +129,37 @@ def load_station_files(
     files = files.select(
         F.col("file_key").cast("string").alias("file_key"), "file_name", "arrival", "has_lines"
     )
-    lines = lines.select(F.col("file_key").cast("string").alias("file_key"), "line_no", "line")
-    assessed = clean.assessed_station_lines(sf.station_lines_of(files, lines))
+    lines = lines.where(is_station_file_name(F.col("file_name"))).select(
+        F.col("file_key").cast("string").alias("file_key"), "file_name", "line_no", "line"
+    )
+    assessed = clean.assessed_station_lines(lines)
 
-    # 1. File outcomes (one scan, two small aggregations).
-    recorded = recorded_names(tables.read_ledger(spark, warehouse), spec.name)
-    statuses = _statuses(files, clean.file_verdicts(assessed), recorded, reprocess)
-    statuses.write.mode("overwrite").parquet(f"{work}/statuses")
-    statuses = spark.read.parquet(f"{work}/statuses")
+    # 1. Typed values of every line, parsed once.
+    assessed.select(
+        "file_key", P.station_from_file_name(F.col("file_name")).alias("station_id"), "date", *MEASURES, "fault"
+    ).write.parquet(f"{work}/parsed")
+    parsed = spark.read.parquet(f"{work}/parsed")
 
-    set_aside = None
-    rejected = statuses.where(F.col("status") == "rejected").select("file_key")
-    if quarantine and rejected.limit(1).count() > 0:
-        set_aside = f"{warehouse.rstrip('/')}/_quarantine/{run}"
-        clean.faulty_lines(assessed.join(rejected, "file_key", "left_semi")).write.parquet(set_aside)
-
-    # 2. Clean rows of the files that load (second scan); every line of
-    #    such a file is good, so the join with them is the whole filter.
-    loading = statuses.where(F.col("status") == "candidate").select("file_key", "arrival")
-    good = assessed.select(
-        "file_key", P.station_from_file_name(F.col("file_name")).alias("station_id"), "date", *MEASURES
-    )
-    good.join(loading, "file_key").write.mode("overwrite").parquet(f"{work}/rows")
-    rows = spark.read.parquet(f"{work}/rows")
-
-    # 3. The report, materialized before the ledger changes.
-    counts = rows.groupBy("file_key").agg(F.count(F.lit(1)).alias("n"))
-    loads = F.col("status") == "candidate"
-    statuses.join(counts, "file_key", "left").select(
-        "file_key",
-        "file_name",
-        "arrival",
-        F.when(loads, F.lit("loaded")).otherwise(F.col("status")).alias("status"),
-        F.when(loads, F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("row_count"),
-        "reason",
-    ).write.mode("overwrite").parquet(f"{work}/report")
+    # 2. The report, materialized before the ledger changes.
+    recorded = recorded_names(tables.read_ledger(spark, warehouse), spec.name)
+    _statuses(files, clean.file_verdicts(parsed), recorded, reprocess).write.parquet(f"{work}/report")
     report = spark.read.schema(REPORT_SCHEMA).parquet(f"{work}/report")
     totals = report.agg(
-        F.sum("row_count").alias("rows"), F.count(F.when(F.col("status") == "loaded", 1)).alias("files")
+        F.sum("row_count").alias("rows"),
+        F.count_if(F.col("status") == "loaded").alias("files"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
     ).first()
     loaded_rows, loaded_files = totals["rows"] or 0, totals["files"]
 
+    set_aside = None
+    if quarantine and totals["rejected"]:
+        set_aside = f"{warehouse.rstrip('/')}/_quarantine/{run}"
+        rejected = report.where(F.col("status") == "rejected").select("file_key")
+        clean.faulty_lines(assessed.join(rejected, "file_key", "left_semi")).write.parquet(set_aside)
+
+    # 3. Rows of the files that load.
+    loading = report.where(F.col("status") == "loaded").select("file_key", "arrival")
+    rows = parsed.drop("fault").join(loading, "file_key")
     touched = None
     if track_touched:
         rows.select("station_id", F.year("date").cast("int").alias("year")).distinct().write.mode(
@@ -196,11 +184,26 @@ def load_station_files(
         tables.append_ledger(
             spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name)
         )
-    for part in ("rows", "statuses"):
-        tables.remove_own_folder(spark, f"{work}/{part}")
+    tables.remove_own_folder(spark, f"{work}/parsed")
     return LoadResult(report, touched, changes, set_aside)
 
 
+def delivery_to_load(
+    spark: SparkSession, delivery_folder: str, warehouse: str, reprocess: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """All files of a folder, and the lines of those that the ledger does not hold yet.
+
+    The names of one folder pass through the driver, as in Spark's own listing.
+    """
+    listing = sf.folder_listing(spark, delivery_folder)
+    pending = None
+    if not reprocess:
+        ledger = tables.read_ledger(spark, warehouse)
+        pending = [r[0] for r in pending_files(listing, ledger, OBSERVATIONS.name).select("uri_name").collect()]
+    files = listing.select("file_key", "file_name", "arrival", (F.col("size") > 0).alias("has_lines"))
+    return files, sf.read_station_text(spark, delivery_folder, uri_names=pending)
+
+
 def ingest_delivery(
     spark: SparkSession,
     delivery_folder: str,
@@ -212,14 +215,10 @@ def ingest_delivery(
 ) -> LoadResult:
     """Load one delivery folder of station files into the observation table.
 
-    The folder is scanned once with a declared schema; the listing (names
-    and sizes only) also reports files a station scan skips.
+    Only pending files are opened; the listing (names and sizes only) also
+    reports files a station scan skips.
     """
-    listing = sf.folder_listing(spark, delivery_folder)
-    files = listing.select(
-        "file_key", "file_name", "arrival", (F.col("size") > 0).alias("has_lines")
-    )
-    lines = sf.read_station_text(spark, delivery_folder)
+    files, lines = delivery_to_load(spark, delivery_folder, warehouse, reprocess)
     return load_station_files(
         spark, warehouse, files, lines, reprocess=reprocess, audit=audit, track_touched=track_touched
     )
@@ -240,11 +239,7 @@ def ingest_delivery_to_database(
     """
     from meteoflow.sources import jdbc
 
-    listing = sf.folder_listing(spark, delivery_folder)
-    files = listing.select(
-        "file_key", "file_name", "arrival", (F.col("size") > 0).alias("has_lines")
-    )
-    lines = sf.read_station_text(spark, delivery_folder)
+    files, lines = delivery_to_load(spark, delivery_folder, ledger_warehouse)
 
     def upsert(source: DataFrame) -> None:
         jdbc.upsert_rows(spark, source, url, table, OBSERVATIONS, properties)

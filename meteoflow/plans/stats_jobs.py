@@ -14,6 +14,8 @@ from meteoflow.operators.stats import yearly_stats
 from meteoflow.schemas import OBSERVATIONS, YEARLY_STATS
 from meteoflow.sources import tables
 
+REFRESHED_MARKER = "REFRESHED"
+
 
 def refresh_yearly_stats(spark: SparkSession, warehouse: str) -> DataFrame:
     """Recompute every station-year and upsert into the statistics table.
@@ -27,6 +29,29 @@ def refresh_yearly_stats(spark: SparkSession, warehouse: str) -> DataFrame:
     return tables.read_table(spark, warehouse, YEARLY_STATS)
 
 
+def refresh_after_loads(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Recompute the station-years of all loads whose statistics are not stored yet.
+
+    Loads run with ``track_touched`` keep their station-years until this job has
+    stored them, so a stop between a load and its refresh leaves nothing stale.
+    No load may run at the same time.
+    """
+    loads = f"{warehouse.rstrip('/')}/_loads"
+    waiting = [
+        f"{loads}/{run}"
+        for run in tables.subfolders(spark, loads)
+        if tables.path_exists(spark, f"{loads}/{run}/touched/{tables.SUCCESS_MARKER}")
+        and not tables.path_exists(spark, f"{loads}/{run}/{REFRESHED_MARKER}")
+    ]
+    if not waiting:
+        return tables.read_table(spark, warehouse, YEARLY_STATS)
+    touched = spark.read.parquet(*[f"{load}/touched" for load in waiting])
+    stats = refresh_touched_yearly_stats(spark, warehouse, touched)
+    for load in waiting:
+        tables.touch(spark, f"{load}/{REFRESHED_MARKER}")
+    return stats
+
+
 def refresh_touched_yearly_stats(spark: SparkSession, warehouse: str, touched: DataFrame) -> DataFrame:
     """Recompute only the station-years in ``touched`` (station_id, year).
 

@@ -32,6 +32,7 @@ LISTING_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType(), False),
         T.StructField("arrival", T.StringType(), False),
         T.StructField("size", T.LongType(), False),
+        T.StructField("uri_name", T.StringType(), False),
     ]
 )
 
@@ -39,6 +40,7 @@ LISTING_SCHEMA = T.StructType(
 @dataclass(frozen=True)
 class FolderEntry:
     name: str
+    uri_name: str
     size: int
     is_dir: bool
 
@@ -58,10 +60,11 @@ def list_folder(spark: SparkSession, folder: str) -> list[FolderEntry]:
     fs, path = _hadoop_path(spark, folder)
     if not fs.exists(path):
         return []
-    return [
-        FolderEntry(st.getPath().getName(), int(st.getLen()), bool(st.isDirectory()))
-        for st in fs.listStatus(path)
-    ]
+    entries = []
+    for st in fs.listStatus(path):
+        uri_name = st.getPath().toUri().getRawPath().rsplit("/", 1)[-1]
+        entries.append(FolderEntry(st.getPath().getName(), uri_name, int(st.getLen()), bool(st.isDirectory())))
+    return entries
 
 
 def delivery_folders(spark: SparkSession, input_root: str) -> list[str]:
@@ -71,10 +74,14 @@ def delivery_folders(spark: SparkSession, input_root: str) -> list[str]:
 
 
 def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of one delivery folder as a ``files`` frame plus ``size``."""
+    """Every file of one delivery folder as a ``files`` frame.
+
+    Adds ``size`` and ``uri_name``, the percent-encoded name that Spark's file
+    metadata holds.
+    """
     base = folder.rstrip("/").rsplit("/", 1)[-1]
     rows = [
-        (f"{base}/{e.name}", e.name, f"{base}/{e.name}", e.size)
+        (f"{base}/{e.name}", e.name, f"{base}/{e.name}", e.size, e.uri_name)
         for e in list_folder(spark, folder)
         if not e.is_dir
     ]
@@ -91,14 +98,15 @@ def read_station_text(
     spark: SparkSession,
     path: str,
     streaming: bool = False,
-    max_files_per_trigger: int | None = None,
+    uri_names: list[str] | None = None,
 ) -> DataFrame:
     """Lines of the ``*.txt`` files under ``path`` as a ``lines`` frame.
 
     ``path`` is one folder or a glob of folders (``root/*``). Spark skips
     names starting with ``_`` or ``.``; the glob filter is case-sensitive.
     The separator is a bare newline so a CR stays on its line, and the
-    schema is declared, never inferred.
+    schema is declared, never inferred. With ``uri_names`` (see
+    ``folder_listing``) only files of these names are opened.
     """
     reader = spark.readStream if streaming else spark.read
     reader = (
@@ -110,9 +118,9 @@ def read_station_text(
     if streaming:
         # Files copied with an old modification time must still be read.
         reader = reader.option("maxFileAge", "36500d")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(path)
+    if uri_names is not None:
+        raw = raw.where(F.col("_metadata.file_name").isin(uri_names))
     parts = F.split(F.col("_metadata.file_path"), "/")
     folder = _decoded(F.element_at(parts, -2))
     name = _decoded(F.element_at(parts, -1))

@@ -9,6 +9,7 @@ import pytest
 from meteoflow.config import fresh_dir
 from meteoflow.operators.stats import yearly_stats
 from meteoflow.plans import ingest
+from meteoflow.plans.stats_jobs import refresh_after_loads, refresh_yearly_stats
 from meteoflow.schemas import OBSERVATION_SCHEMA, OBSERVATIONS, YEARLY_STATS
 from meteoflow.sources import tables
 from meteoflow.streaming.ingest_stream import ingest_incremental
@@ -114,3 +115,38 @@ def test_in_one_batch_a_rejected_arrival_does_not_hide_a_later_clean_one(spark,
     ingest_incremental(spark, root, warehouse, f"{workdir}/chk").awaitTermination()
     assert table_rows(spark, warehouse) == [("ST_Q", __import__("datetime").date(1990, 1, 1), 0.5, 0.1, 0.1)]
     assert rows(tables.read_ledger(spark, warehouse)) == [("ST_Q.txt", "weather_data")]
+
+
+def files_opened(lines):
+    lines.collect()
+    scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value() if scan.metrics().contains("numFiles") else 0
+
+
+def test_a_rerun_opens_only_new_files(spark, workdir):
+    names = ["ST A+1%20é.txt", "ST_#?[x].txt", "ST_B.txt"]
+    write_files(f"{workdir}/in/d1", {name: tsv("20000101|    1|    2|    3") for name in names})
+    folder, warehouse = f"{workdir}/in/d1", f"{workdir}/wh"
+    assert files_opened(ingest.delivery_to_load(spark, folder, warehouse)[1]) == 3
+    first = ingest.ingest_delivery(spark, folder, warehouse).report
+    assert [(r.status, r.row_count) for r in first.collect()] == [("loaded", 1)] * 3
+    assert files_opened(ingest.delivery_to_load(spark, folder, warehouse)[1]) == 0
+    again = ingest.ingest_delivery(spark, folder, warehouse).report
+    assert [(r.status, r.row_count) for r in again.collect()] == [("skipped", 0)] * 3
+    write_files(folder, {"ST_C.txt": tsv("20000101|    1|    2|    3")})
+    assert files_opened(ingest.delivery_to_load(spark, folder, warehouse)[1]) == 1
+    assert files_opened(ingest.delivery_to_load(spark, folder, warehouse, reprocess=True)[1]) == 4
+
+
+def test_statistics_catch_up_after_a_stop_before_their_refresh(spark, workdir):
+    write_files(f"{workdir}/in/d1", FIRST)
+    write_files(f"{workdir}/in/d2", THIRD)
+    warehouse = f"{workdir}/wh"
+    # The first run stops once its files are in the ledger; the next finds them loaded.
+    ingest.ingest_delivery(spark, f"{workdir}/in/d1", warehouse, track_touched=True)
+    ingest.ingest_delivery(spark, f"{workdir}/in/d1", warehouse, track_touched=True)
+    ingest.ingest_delivery(spark, f"{workdir}/in/d2", warehouse, track_touched=True)
+    caught_up = rows(refresh_after_loads(spark, warehouse))
+    assert caught_up and caught_up == rows(refresh_yearly_stats(spark, warehouse))
+    with mock.patch.object(tables, "merge_into", side_effect=AssertionError("nothing is left to refresh")):
+        assert rows(refresh_after_loads(spark, warehouse)) == caught_up
