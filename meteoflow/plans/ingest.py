@@ -269,6 +269,25 @@ def ingest_all_deliveries(
     return out
 
 
+def load_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What every load so far did with each file: the stored reports with ``run_no`` and ``run_at``."""
+    loads = _load_folder(warehouse, "")
+    runs = [
+        run
+        for run in tables.subfolders(spark, loads)
+        if tables.path_exists(spark, f"{loads}{run}/report/{tables.SUCCESS_MARKER}")
+    ]
+    numbered = spark.createDataFrame([(run, k + 1) for k, run in enumerate(runs)], "run string, run_no int")
+    if not runs:
+        reports = spark.createDataFrame([], REPORT_SCHEMA).withColumn("run", F.lit(None).cast("string"))
+    else:
+        reports = spark.read.schema(REPORT_SCHEMA).parquet(*[f"{loads}{run}/report" for run in runs])
+        reports = reports.withColumn("run", F.element_at(F.split("_metadata.file_path", "/"), -3))
+    # A run's name begins with its start in UTC.
+    started = F.to_timestamp(F.concat(F.substring_index("run", "-", 1), F.lit("Z")), "yyyyMMdd'T'HHmmssSSSSSSX")
+    return reports.join(numbered, "run").select("run_no", started.alias("run_at"), *REPORT_SCHEMA.names)
+
+
 def load_keyed_batch(
     spark: SparkSession,
     warehouse: str,

@@ -145,6 +145,30 @@ def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     return pending.select("file_id", "delivery_id", "file_name")
 
 
+def stations_never_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations of which no file could be loaded, with what was wrong with the latest one."""
+    files = sf.files_from_tables(_t(spark, folder, "station_files"))
+    pending = ledger.pending_files(files, _t(spark, folder, "checkpoints"), OBSERVATIONS.name)
+    verdicts = clean.file_verdicts(assessed_lines(spark, folder)).select("file_key", "reason")
+    with_lines = _t(spark, folder, "station_lines").select(F.col("file_id").alias("file_key"), F.lit(True).alias("filled"))
+    judged = pending.join(verdicts, "file_key", "left").join(with_lines.distinct(), "file_key", "left")
+    rejected = F.col("reason").isNotNull()
+    latest = F.max_by(
+        F.struct("file_key", "delivery_id", F.coalesce("reason", F.lit("file has no lines")).alias("reason")),
+        F.struct(rejected, "arrival"),
+    )
+    per_name = judged.groupBy("file_name").agg(
+        F.count("*").alias("arrivals"), F.bool_or(F.col("filled").isNotNull() & ~rejected).alias("loads"), latest.alias("latest")
+    )
+    return per_name.where(~F.col("loads")).select(
+        P.station_from_file_name(F.col("file_name")).alias("station_id"),
+        "arrivals",
+        F.col("latest.file_key").alias("file_id"),
+        "latest.delivery_id",
+        "latest.reason",
+    )
+
+
 def accepted_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names with at least one arrival that the load accepts."""
     assessed = assessed_lines(spark, folder)
@@ -188,6 +212,22 @@ def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return stats.station_year_coverage(_t(spark, folder, "weather_data"))
 
 
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a station sent nothing, to ask for the missing days."""
+    return stats.reporting_gaps(_t(spark, folder, "weather_data"))
+
+
+def corn_yield_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's corn yield beside that year's weather over all stations."""
+    yields = _t(spark, folder, "corn_yield").select("year", "corn_yield").distinct()
+    return yields.join(stats.weather_of_years(_t(spark, folder, "weather_data")), "year", "left").select(
+        "year",
+        "corn_yield",
+        F.coalesce("stations", F.lit(0)).alias("stations"),
+        *[f"avg_{m}" for m in MEASURES],
+    )
+
+
 def filter_any_measure(spark: SparkSession, folder: str) -> DataFrame:
     """Stored observations with at least one measure."""
     return stats.filter_any_measure(_t(spark, folder, "weather_data"))
