@@ -149,6 +149,36 @@ def test_personal_data_spans(spark, nothing):
     assert personal_data.train_span_model(nothing) is None
 
 
+def test_personal_data_written_in_other_ways(spark):
+    # Made-up contacts and numbers. Most phones lack the '+', as in many real texts.
+    rng = np.random.default_rng(2)
+    words = ["quiet", "river", "stone", "and", "lamp", "over", "was"]
+
+    def text(*found):
+        return " ".join(" ".join([*rng.choice(words, 6), x]) for x in found) + " " + " ".join(rng.choice(words, 3))
+
+    rows = []
+    for k in range(300):
+        a, b, c = (int(n) for n in rng.integers(1000, 9999, 3))
+        plus = "+" if k % 3 == 0 else ""
+        at = "@" if k % 3 == 0 else " (at) "
+        rows.append((k, text(f"{plus}1 ({a % 900 + 100}) 555-{b}", f"{words[k % 7]}.{c % 90}{at}mail{k % 9}.example.com",
+                             f"{a}{b}{c}{a}7", f"2024-04-0{k % 9 + 1} 12:{k % 50 + 10}")))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = {
+        "call 1 (212) 555-0143 now": "call [number] now",
+        "call (212) 555-0143, or not": "call ([number], or not",
+        "10.0.0.1 1 (212) 555-0143 10.0.0.2": "[ip] [number] [ip]",
+        "ask jo.lamp (at) example.org.": "ask [contact].",
+        "ask (jo(at)example.org) or river": "ask ([contact]) or river",
+        "on 2024-04-08 12:30 we met (at) noon": "on 2024-04-08 12:30 we met (at) noon",
+        "order 1234567890123456 was over": "order 1234567890123456 was over",
+    }
+    unseen = spark.createDataFrame(list(enumerate(held_out)), "doc_id long, text string")
+    found = personal_data.find_personal_data(unseen, personal_data.train_span_model(docs))
+    assert {r.text: r.clean for r in found.select("text", personal_data.redacted().alias("clean")).collect()} == held_out
+
+
 def test_shards_hold_their_limit(corpus, nothing):
     found = shards.place_in_shards(corpus, 2_000)
     same([(r.doc_id, r.n_bytes) for r in found.collect()], [(i, len(text.encode())) for i, text in texts_of(corpus)])
