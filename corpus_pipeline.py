@@ -25,21 +25,55 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs if chain is None else reject_toxic(docs, chain)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(key, row): every row with a key of its own, whatever its id.
+
+    Written out, so that a key stays with its row however often it is read.
+    """
+    path = fresh_dir(spark, "corpus-keys")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def texts_by_key(keyed: DataFrame) -> DataFrame:
+    """(doc_id, text) with the row's key as its id."""
+    return keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates.
+    """The row with the smallest id of every group of near duplicates.
 
-    Five-word shingles, similarity of at least 0.8. Rows that share an id stay
-    or go together; rows without an id stay, as nothing tells them apart.
+    Five-word shingles, similarity of at least 0.8. Rows without an id come
+    last, and of rows with one id the first stays. Texts without words resemble
+    nothing; of those only rows with the same id and text form a group.
     """
-    groups = similar_groups(docs, width=5, percent=80)
-    dropped = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(spark, docs)
+    path = fresh_dir(spark, "corpus-groups")
+    similar_groups(texts_by_key(keyed), width=5, percent=80).write.parquet(path)
+    groups = spark.read.parquet(path)
+    ids = keyed.select("key", F.col("row.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")
+
+    # A group is known by its smallest key, so all other members and that key go, but for the row that stays.
+    alike = groups.where("n_shingles > 0").select(F.col("doc_id").alias("key"), F.col("component_id").alias("first"))
+    others = alike.where("key <> first")
+    members = others.unionByName(others.select(F.col("first").alias("key"), "first").distinct())
+    stay = members.join(ids, "key").groupBy("first").agg(F.min(order).alias("least")).select("least.key")
+    dropped = members.select("key").join(stay, "key", "left_anti")
+
+    wordless = groups.where("n_shingles = 0").select(F.col("doc_id").alias("key"))
+    contents = keyed.select("key", F.xxhash64("row.doc_id", F.coalesce("row.text", F.lit(""))).alias("content"))
+    empty = contents.join(wordless, "key", "left_semi")
+    first = empty.groupBy("content").agg(F.min("key").alias("key"))
+    dropped = dropped.unionByName(empty.select("key").join(first, "key", "left_anti"))
+    return keyed.join(dropped, "key", "left_anti").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that leak no test item."""
-    leaks = find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(spark, docs)
+    leaks = find_leaks(texts_by_key(keyed), read_corpus(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
