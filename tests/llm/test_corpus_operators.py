@@ -171,6 +171,7 @@ def test_personal_data_written_in_other_ways(spark):
         "10.0.0.1 1 (212) 555-0143 10.0.0.2": "[ip] [number] [ip]",
         "ask jo.lamp (at) example.org.": "ask [contact].",
         "ask (jo(at)example.org) or river": "ask ([contact]) or river",
+        "пишите: иван@почта.example": "пишите: [contact]",
         "on 2024-04-08 12:30 we met (at) noon": "on 2024-04-08 12:30 we met (at) noon",
         "order 1234567890123456 was over": "order 1234567890123456 was over",
     }
