@@ -27,7 +27,9 @@ RULES = {
     "word_length": "word_chars < 3 * n_words OR word_chars > 15 * n_words",
     "repeated_lines": "n_dup_lines * 10 > 3 * size(split(text, '\\n', -1))",
     "few_letters": r"length(regexp_replace(text, '[^\\p{L}]+', '')) * 10 < word_chars * 6",
-    "few_distinct_words": "size(array_distinct(words)) * 20 < n_words AND n_words < 2000",
+    # A twentieth of the words; from 2,000 words on, where texts repeat more, as many as grow with the square root.
+    "few_distinct_words": "size(array_distinct(words)) * 20 < n_words "
+    "AND power(size(array_distinct(words)), 2) < 5 * n_words",
 }
 
 

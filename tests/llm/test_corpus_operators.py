@@ -133,6 +133,15 @@ def test_quality_counts(corpus, nothing):
     assert quality.judge_quality(nothing).count() == 0
 
 
+def test_long_texts_need_distinct_words(spark):
+    rng = np.random.default_rng(3)
+    rows = [(n, " ".join(f"word{chr(97 + k // 8)}{chr(97 + k % 8)}" for k in rng.integers(0, most, n)))
+            for n, most in ((1_999, 60), (3_000, 60), (3_001, 140))]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in found} == {
+        1_999: (False, False), 3_000: (False, False), 3_001: (False, True)}
+
+
 def test_personal_data_spans(spark, nothing):
     # Made-up contacts and numbers.
     rows = [
