@@ -138,7 +138,9 @@ def linked_fingerprints(nodes: DataFrame) -> DataFrame:
         rows.write.parquet(path)
         return spark.read.parquet(path)
 
-    listed = _variants(nodes)
+    # Each node becomes 64 rows, so the nodes are spread over all tasks first.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = _variants(nodes.repartition(parts, "fingerprint"))
     hubs = listed.groupBy("variant").agg(F.max("open").alias("hub"), F.min("open").alias("least"))
     meeting = stored(listed.join(hubs.where("least < hub").drop("least"), "variant"))
     near_hub = meeting.where((F.col("open") != F.col("hub")) & _close("open", "hub"))
