@@ -3,9 +3,10 @@
 A text longer than one chunk is cut into overlapping chunks that are
 pre-tokenised in parallel. The split pattern only looks ahead, so once two
 neighbouring chunks share a pre-token boundary inside their overlap they agree
-on everything after it; the text is cut at the first such boundary. Chunks
-without a common boundary stay joined. The pieces are encoded in parallel and
-their ids put together per document.
+on everything after it; the text is cut at the first such boundary that follows
+a visible character, as white space at the end of a piece would be split
+otherwise. Chunks without a common boundary stay joined. The pieces are encoded
+in parallel, decoded again where wanted, and put together per document.
 
 NULL texts are encoded as empty ones: no ids, empty bytes.
 """
@@ -17,11 +18,13 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoflow.llm.corpus import keyed_texts, read_corpus
+from meteoflow.llm.fingerprints import text_blocks
 
 #: Split pattern that belongs to the rank files.
 SPLIT_PATTERN = (
@@ -55,26 +58,26 @@ def pre_token_starts(text: str) -> list[int]:
 def _pieces(long_texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """(row_key, piece, text): consecutive pieces whose ids add up to those of the text."""
     chunks = (
-        long_texts.withColumn("length", F.length("text"))
+        long_texts.withColumn("length", F.length("text").cast("long"))
         .withColumn("start", F.explode(F.expr(f"sequence(0L, length - 1L, {chunk_chars}L)")))
         .withColumn("text", F.expr(f"substring(text, CAST(start AS INT) + 1, {chunk_chars + overlap_chars})"))
         .repartition("row_key", "start")
     )
 
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            heads, tails = [], []
-            for text, start, length in zip(batch["text"], batch["start"], batch["length"]):
+            for row in range(len(batch)):
+                chunk = batch.slice(row, 1)
+                text, start, length = (chunk.column(name)[0].as_py() for name in ("text", "start", "length"))
                 end = len(text) if start + len(text) == length else len(text) - UNSETTLED
-                starts = [at for at in pre_token_starts(text) if at < end]
-                heads.append([start + at for at in starts if at < overlap_chars])
-                tails.append([start + at for at in starts if at >= chunk_chars])
-            yield batch.assign(head=heads, tail=tails)
-
-    settled = chunks.mapInPandas(
-        settle,
-        "row_key long, text string, length long, start long, "
-        "head array<long>, tail array<long>",
+                cuts = [at for at in pre_token_starts(text) if at < end and at and not text[at - 1].isspace()]
+                head = [start + at for at in cuts if at < overlap_chars]
+                tail = [start + at for at in cuts if at >= chunk_chars]
+                columns = [*chunk.columns, pa.array([head], pa.list_(pa.int64())), pa.array([tail], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["row_key", "text", "start", "length", "head", "tail"])
+
+    settled = chunks.select("row_key", "text", "start", "length").mapInArrow(
+        settle, "row_key long, text string, start long, length long, head array<long>, tail array<long>"
     )
     in_text = Window.partitionBy("row_key").orderBy("start")
     cut = F.array_min(F.array_intersect("tail", F.lead("head").over(in_text)))
@@ -93,38 +96,43 @@ def _pieces(long_texts: DataFrame, chunk_chars: int, overlap_chars: int) -> Data
 
 
 def encode_texts(
-    docs: DataFrame, ranks: bytes, chunk_chars: int = 32_768, overlap_chars: int = 1_024
+    docs: DataFrame, ranks: bytes, chunk_chars: int = 32_768, overlap_chars: int = 1_024, decode: bool = False
 ) -> DataFrame:
-    """(doc_id, ids): ids as little-endian unsigned 32-bit integers, one row per input row."""
+    """(doc_id, ids): ids as little-endian unsigned 32-bit integers, one row per input row.
+
+    With ``decode`` a third column holds the bytes that the ids stand for, made in
+    the same pass. Tasks take texts in blocks of about a megabyte.
+    """
     if overlap_chars >= chunk_chars:
         raise ValueError("chunks must be longer than their overlap")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    results = ["ids", "decoded"] if decode else ["ids"]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
-        for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes() for text in batch.pop("text")]
-            yield batch.assign(ids=ids)
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = [b"".join(piece["ids"] for piece in pieces) for pieces in batch.pop("pieces")]
-            yield batch.assign(ids=ids)
-
+        for batch, _, _ in text_blocks(batches):
+            keys = [name for name in batch.schema.names if name != "text"]
+            lists = [encoding.encode_ordinary(text.as_py()) for text in batch.column("text")]
+            made = [pa.array([np.array(ids, dtype="<u4").tobytes() for ids in lists], pa.binary())]
+            if decode:
+                made.append(pa.array([encoding.decode_bytes(ids) for ids in lists], pa.binary()))
+            yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in keys], *made], keys + results)
+
+    schema = ", ".join(f"{name} binary" for name in results)
     texts = keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     is_long = F.length("text") > chunk_chars
-    short = texts.where(~is_long).select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
+    short = texts.where(~is_long).select("doc_id", "text").mapInArrow(encode, f"doc_id long, {schema}")
     long_texts = texts.where(is_long)
+    joined = [F.expr(f"unhex(array_join(transform(pieces, p -> hex(p.{name})), ''))").alias(name) for name in results]
     encoded = (
         _pieces(long_texts.dropDuplicates(["row_key"]).select("row_key", "text"), chunk_chars, overlap_chars)
-        .mapInPandas(encode, "row_key long, piece long, ids binary")
+        .select("row_key", "piece", "text")
+        .mapInArrow(encode, f"row_key long, piece long, {schema}")
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list(F.struct("piece", "ids"))).alias("pieces"))
-        .mapInPandas(gather, "row_key long, ids binary")
+        .agg(F.sort_array(F.collect_list(F.struct("piece", *results))).alias("pieces"))
+        .select("row_key", *joined)
     )
-    long = long_texts.select("row_key", "doc_id").join(encoded, "row_key").select("doc_id", "ids")
+    long = long_texts.select("row_key", "doc_id").join(encoded, "row_key").select("doc_id", *results)
     return short.unionByName(long)
 
 
@@ -132,20 +140,21 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """(doc_id, ids, decoded): the raw bytes of all ids, concatenated."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
         for batch in batches:
-            decoded = [encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()) for ids in batch["ids"]]
-            yield batch.assign(decoded=decoded)
+            for start in range(0, len(batch), 256):
+                part = batch.slice(start, 256)
+                decoded = [encoding.decode_bytes(np.frombuffer(ids.as_py(), "<u4").tolist()) for ids in part.column("ids")]
+                columns = [*part.columns, pa.array(decoded, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")
 
 
-def token_digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
+def token_digests(decoded: DataFrame) -> DataFrame:
     """Token count and digests of ids and decoded bytes, to compare encodings without moving them."""
-    return decode_ids(encoded, ranks).select(
+    return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -159,5 +168,4 @@ def default_ranks() -> bytes:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document of a folder of tables."""
-    ranks = default_ranks()
-    return token_digests(encode_texts(read_corpus(spark, folder), ranks), ranks)
+    return token_digests(encode_texts(read_corpus(spark, folder), default_ranks(), decode=True))
