@@ -15,7 +15,7 @@ from meteoflow.llm.contamination import find_leaks
 from meteoflow.llm.corpus import read_corpus
 from meteoflow.llm.near_duplicates import similar_groups
 from meteoflow.llm.personal_data import find_personal_data, redacted, train_span_model
-from meteoflow.llm.tokens import decode_ids, default_ranks, encode_texts
+from meteoflow.llm.tokens import default_ranks, encode_texts
 from meteoflow.llm.toxicity import reject_toxic, train_chain
 
 
@@ -87,8 +87,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids): token ids of every document, checked by decoding them."""
-    ranks = default_ranks()
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, default_ranks(), decode=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         "ids",
