@@ -32,9 +32,10 @@ from meteoflow.functions.parsing import is_station_file_name
 from meteoflow.operators import clean
 from meteoflow.operators.ledger import new_ledger_rows, pending_files, recorded_names
 from meteoflow.operators.merge import change_counts, last_wins
+from meteoflow.plans.stats_jobs import TOUCHED_SCHEMA, waiting_folder
 from meteoflow.schemas import MEASURES, OBSERVATIONS, TableSpec
+from meteoflow.sources import delimited, tables
 from meteoflow.sources import station_files as sf
-from meteoflow.sources import tables
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -64,6 +65,16 @@ def _load_folder(warehouse: str, run: str) -> str:
     return f"{warehouse.rstrip('/')}/_loads/{run}"
 
 
+def _history_folder(warehouse: str, target_table: str) -> str:
+    return f"{warehouse.rstrip('/')}/_history/{target_table}"
+
+
+def _remember(warehouse: str, target_table: str, run: str, report: DataFrame) -> None:
+    """Add a load's report to the history of its target table."""
+    rows = report.select(*REPORT_SCHEMA.names, F.lit(run).alias("run"))
+    rows.write.mode("append").parquet(_history_folder(warehouse, target_table))
+
+
 def _statuses(files: DataFrame, verdicts: DataFrame, recorded: DataFrame, reprocess: bool) -> DataFrame:
     """The report: what happens to each file and how many rows it loads."""
     is_station = is_station_file_name(F.col("file_name"))
@@ -119,8 +130,7 @@ def load_station_files(
     ``track_touched`` the (station_id, year) pairs of the loaded rows are
     kept. With ``quarantine`` every faulty line of the rejected files (raw
     text, file name and reason) is written to ``<warehouse>/_quarantine/<run>``;
-    the rejected files themselves are the report's ``rejected`` rows, kept
-    under ``<warehouse>/_loads/<run>/report``. ``sink`` replaces the
+    the rejected files themselves are the report's ``rejected`` rows. ``sink`` replaces the
     warehouse merge (for example a database upsert); it gets one row per key.
     """
     tables.recover(spark, warehouse, spec)
@@ -162,10 +172,9 @@ def load_station_files(
     rows = parsed.drop("fault").join(loading, "file_key")
     touched = None
     if track_touched:
-        rows.select("station_id", F.year("date").cast("int").alias("year")).distinct().write.mode(
-            "overwrite"
-        ).parquet(f"{work}/touched")
-        touched = spark.read.parquet(f"{work}/touched")
+        queued = f"{waiting_folder(warehouse)}/{run}"
+        rows.select("station_id", F.year("date").cast("int").alias("year")).distinct().write.parquet(queued)
+        touched = spark.read.schema(TOUCHED_SCHEMA).parquet(queued)
     changes = None
     if audit:
         before = tables.read_table(spark, warehouse, spec)
@@ -179,6 +188,7 @@ def load_station_files(
             tables.merge_into(spark, warehouse, spec, source, staged=True)
         else:
             sink(source)
+    _remember(warehouse, spec.name, run, report)
     if loaded_files:
         loaded = report.where(F.col("status") == "loaded").select("file_name")
         tables.append_ledger(
@@ -190,20 +200,38 @@ def load_station_files(
 
 def delivery_to_load(
     spark: SparkSession, delivery_folder: str, warehouse: str, reprocess: bool = False
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame | None]:
     """All files of a folder, and the lines of those that the ledger does not hold yet.
 
-    The names of one folder pass through the driver, as in Spark's own listing.
+    The lines are None if no file is pending. The names of one folder pass through
+    the driver, as in Spark's own listing.
     """
     listing = sf.folder_listing(spark, delivery_folder)
+    files = listing.select("file_key", "file_name", "arrival", (F.col("size") > 0).alias("has_lines"))
     pending = None
     if not reprocess:
         ledger = tables.read_ledger(spark, warehouse)
-        pending = [r[0] for r in pending_files(listing, ledger, OBSERVATIONS.name).select("uri_name").collect()]
-    files = listing.select("file_key", "file_name", "arrival", (F.col("size") > 0).alias("has_lines"))
+        waiting = pending_files(listing.where("size > 0"), ledger, OBSERVATIONS.name)
+        pending = [row.uri_name for row in waiting.select("uri_name").collect()]
+        if not pending:
+            return files, None
     return files, sf.read_station_text(spark, delivery_folder, uri_names=pending)
 
 
+def _nothing_pending(spark: SparkSession, warehouse: str, files: DataFrame, audit: bool, track: bool) -> LoadResult:
+    """The outcome of a load that finds every file recorded, without reading any."""
+    tables.recover(spark, warehouse, OBSERVATIONS)
+    nothing = spark.createDataFrame([], "file_key STRING, n_lines LONG, reason STRING")
+    report = _statuses(files, nothing, files.select("file_name").distinct(), reprocess=False)
+    _remember(warehouse, OBSERVATIONS.name, run_id(), report)
+    counts = "file_key STRING, inserted LONG, updated LONG, unchanged LONG"
+    return LoadResult(
+        report,
+        spark.createDataFrame([], TOUCHED_SCHEMA) if track else None,
+        spark.createDataFrame([], counts) if audit else None,
+    )
+
+
 def ingest_delivery(
     spark: SparkSession,
     delivery_folder: str,
@@ -219,6 +247,8 @@ def ingest_delivery(
     reports files a station scan skips.
     """
     files, lines = delivery_to_load(spark, delivery_folder, warehouse, reprocess)
+    if lines is None:
+        return _nothing_pending(spark, warehouse, files, audit, track_touched)
     return load_station_files(
         spark, warehouse, files, lines, reprocess=reprocess, audit=audit, track_touched=track_touched
     )
@@ -240,6 +270,8 @@ def ingest_delivery_to_database(
     from meteoflow.sources import jdbc
 
     files, lines = delivery_to_load(spark, delivery_folder, ledger_warehouse)
+    if lines is None:
+        return _nothing_pending(spark, ledger_warehouse, files, audit=False, track=False)
 
     def upsert(source: DataFrame) -> None:
         jdbc.upsert_rows(spark, source, url, table, OBSERVATIONS, properties)
@@ -269,23 +301,73 @@ def ingest_all_deliveries(
     return out
 
 
-def load_history(spark: SparkSession, warehouse: str) -> DataFrame:
-    """What every load so far did with each file: the stored reports with ``run_no`` and ``run_at``."""
-    loads = _load_folder(warehouse, "")
-    runs = [
-        run
-        for run in tables.subfolders(spark, loads)
-        if tables.path_exists(spark, f"{loads}{run}/report/{tables.SUCCESS_MARKER}")
-    ]
-    numbered = spark.createDataFrame([(run, k + 1) for k, run in enumerate(runs)], "run string, run_no int")
-    if not runs:
-        reports = spark.createDataFrame([], REPORT_SCHEMA).withColumn("run", F.lit(None).cast("string"))
+def load_history(spark: SparkSession, warehouse: str, target_table: str = OBSERVATIONS.name) -> DataFrame:
+    """What every load into a table did with each file, with ``run_no`` and ``run_at``."""
+    path = _history_folder(warehouse, target_table)
+    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField("run", T.StringType())])
+    if tables.path_exists(spark, path):
+        reports = spark.read.schema(schema).parquet(path)
     else:
-        reports = spark.read.schema(REPORT_SCHEMA).parquet(*[f"{loads}{run}/report" for run in runs])
-        reports = reports.withColumn("run", F.element_at(F.split("_metadata.file_path", "/"), -3))
-    # A run's name begins with its start in UTC.
+        reports = spark.createDataFrame([], schema)
+    # One row per run: names sort by start time and begin with it, in UTC.
+    runs = reports.select("run").distinct().withColumn("run_no", F.row_number().over(Window.orderBy("run")))
     started = F.to_timestamp(F.concat(F.substring_index("run", "-", 1), F.lit("Z")), "yyyyMMdd'T'HHmmssSSSSSSX")
-    return reports.join(numbered, "run").select("run_no", started.alias("run_at"), *REPORT_SCHEMA.names)
+    return reports.join(runs, "run").select("run_no", started.alias("run_at"), *REPORT_SCHEMA.names)
+
+
+# --- any keyed table -------------------------------------------------------------
+
+KEYED_REPORT = ("file_name", "status", "row_count", "reason")
+
+
+def _load_rows(
+    spark: SparkSession, warehouse: str, rows: DataFrame, spec: TableSpec, others: DataFrame | None
+) -> DataFrame:
+    """Load rows (file_name, _tag, fault, keys and update columns) of pending files.
+
+    ``others`` are report rows of files that do not load.
+    """
+    run = run_id()
+    work = _load_folder(warehouse, run)
+    rows.write.parquet(f"{work}/batch")
+    rows = spark.read.parquet(f"{work}/batch")
+
+    null_key = F.greatest(F.lit(False), *[F.col(k).isNull() for k in spec.keys])
+    per_key = rows.groupBy("file_name", *spec.keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("fault").alias("fault"), F.max(null_key).alias("null_key")
+    )
+    per_file = per_key.groupBy("file_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(
+            F.min("fault"),
+            F.when(F.max("null_key"), F.lit("a key is NULL")),
+            F.when(F.max("n") > 1, F.lit("a key occurs on two rows")),
+        ).alias("reason"),
+    )
+    report = per_file.select(
+        "file_name",
+        F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(F.col("reason").isNull(), F.col("rows")).otherwise(F.lit(0)).cast("long").alias("row_count"),
+        "reason",
+    )
+    if others is not None:
+        report = report.unionByName(others.select(*KEYED_REPORT))
+    report.write.parquet(f"{work}/report")
+    report = spark.read.parquet(f"{work}/report")
+
+    loaded = report.where(F.col("status") == "loaded").select("file_name")
+    any_loaded = not loaded.isEmpty()
+    if any_loaded:
+        source = rows.join(loaded, "file_name", "left_semi")
+        tables.merge_into(spark, warehouse, spec, last_wins(source, spec, "_tag"), staged=True)
+    unkeyed = {"file_key": F.col("file_name"), "arrival": F.lit(None).cast("string")}
+    _remember(warehouse, spec.name, run, report.withColumns(unkeyed))
+    if any_loaded:
+        tables.append_ledger(
+            spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name)
+        )
+    tables.remove_own_folder(spark, f"{work}/batch")
+    return report
 
 
 def load_keyed_batch(
@@ -300,61 +382,75 @@ def load_keyed_batch(
 ) -> DataFrame:
     """The generic checkpointed loader for any keyed table.
 
-    ``batch`` holds the table's columns plus ``file_column``, the name the
-    ledger records. A file whose rows have a NULL key or repeat a key is
+    ``batch`` holds the keys and update columns plus ``file_column``, the name
+    the ledger records. A file whose rows have a NULL key or repeat a key is
     rejected whole. Between the remaining files the row whose ``tag_column``
     (default: the file name) sorts last wins each key. Returns one report
     row per file: file_name, status, row_count, reason.
     """
     tables.recover(spark, warehouse, spec)
-    run = run_id()
-    work = _load_folder(warehouse, run)
-    tag = tag_column or file_column
-    keys = list(spec.keys)
     rows = batch.select(
         F.col(file_column).alias("file_name"),
-        F.col(tag).cast("string").alias("_tag"),
-        *[F.col(f.name).cast(f.dataType) for f in spec.schema.fields],
+        F.col(tag_column or file_column).cast("string").alias("_tag"),
+        F.lit(None).cast("string").alias("fault"),
+        *[F.col(c).cast(spec.schema[c].dataType) for c in (*spec.keys, *spec.update_columns)],
     )
-    rows.write.mode("overwrite").parquet(f"{work}/batch")
-    rows = spark.read.parquet(f"{work}/batch")
+    skipped = None
+    if not reprocess:
+        recorded = recorded_names(tables.read_ledger(spark, warehouse), spec.name)
+        skipped = _not_loading(rows.select("file_name").distinct().join(recorded, "file_name", "left_semi"), "skipped")
+        rows = rows.join(recorded, "file_name", "left_anti")
+    return _load_rows(spark, warehouse, rows, spec, skipped)
 
-    null_key = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
-    per_key = rows.groupBy("file_name", *keys).agg(
-        F.count(F.lit(1)).alias("n"), F.max(null_key).alias("null_key")
-    )
-    per_file = per_key.groupBy("file_name").agg(
-        F.sum("n").alias("rows"),
-        F.max("null_key").alias("null_key"),
-        F.max(F.col("n") > 1).alias("repeated_key"),
-    )
-    recorded = recorded_names(tables.read_ledger(spark, warehouse), spec.name)
-    per_file = per_file.join(recorded.withColumn("_recorded", F.lit(True)), "file_name", "left")
-    status = (
-        F.when(F.lit(not reprocess) & F.col("_recorded").isNotNull(), F.lit("skipped"))
-        .when(F.col("null_key") | F.col("repeated_key"), F.lit("rejected"))
-        .otherwise(F.lit("loaded"))
-    )
-    reason = (
-        F.when(F.col("null_key"), F.lit("a key is NULL"))
-        .when(F.col("repeated_key"), F.lit("a key occurs on two rows"))
-    )
-    report = per_file.select(
+
+def _not_loading(names: DataFrame, status: str, reason: str | None = None) -> DataFrame:
+    return names.select(
         "file_name",
-        status.alias("status"),
-        F.when(status == "loaded", F.col("rows")).otherwise(F.lit(0)).cast("long").alias("row_count"),
-        F.when(status == "rejected", reason).alias("reason"),
+        F.lit(status).alias("status"),
+        F.lit(0).cast("long").alias("row_count"),
+        F.lit(reason).cast("string").alias("reason"),
     )
-    report.write.mode("overwrite").parquet(f"{work}/report")
-    report = spark.read.parquet(f"{work}/report")
 
-    loaded = report.where(F.col("status") == "loaded").select("file_name")
-    source = rows.join(loaded, "file_name", "left_semi")
-    if source.limit(1).count() > 0:
-        tables.merge_into(spark, warehouse, spec, last_wins(source, spec, "_tag"))
-    if loaded.limit(1).count() > 0:
-        tables.append_ledger(
-            spark, warehouse, new_ledger_rows(tables.read_ledger(spark, warehouse), loaded, spec.name)
-        )
-    tables.remove_own_folder(spark, f"{work}/batch")
-    return report
+
+def ingest_delimited_files(
+    spark: SparkSession,
+    folder: str,
+    warehouse: str,
+    spec: TableSpec,
+    columns: list[str],
+    *,
+    sep: str = "\t",
+    null_value: str = delimited.NULL_MARKER,
+    reprocess: bool = False,
+) -> DataFrame:
+    """Load the headerless text files of a folder into any keyed table, each file once.
+
+    ``columns`` names the fields of a line, which must include the keys and update
+    columns of ``spec`` and take their types from it. A file is rejected whole
+    if a line does not fit them, has a NULL key or repeats a key; the others
+    load, and where they share a key the file whose name sorts last wins. Files
+    in the ledger are not opened. Returns one report row per file.
+    """
+    tables.recover(spark, warehouse, spec)
+    listing = sf.folder_listing(spark, folder)
+    hidden = F.col("file_name").startswith("_") | F.col("file_name").startswith(".")
+    ignored = _not_loading(listing.where(hidden), "ignored", "hidden file")
+    ignored = ignored.unionByName(_not_loading(listing.where(~hidden & (F.col("size") == 0)), "ignored", "file has no lines"))
+    present = listing.where(~hidden & (F.col("size") > 0))
+    others, pending = ignored, present
+    if not reprocess:
+        recorded = recorded_names(tables.read_ledger(spark, warehouse), spec.name)
+        others = ignored.unionByName(_not_loading(present.join(recorded, "file_name", "left_semi"), "skipped"))
+        pending = present.join(recorded, "file_name", "left_anti")
+    names = [row.uri_name for row in pending.select("uri_name").collect()]
+    if not names:
+        _remember(warehouse, spec.name, run_id(), others.withColumns(
+            {"file_key": F.col("file_name"), "arrival": F.lit(None).cast("string")}
+        ))
+        return others
+    schema = T.StructType([T.StructField(name, spec.schema[name].dataType) for name in columns])
+    lines = delimited.read_typed_lines(spark, folder, schema, sep, null_value, names)
+    rows = lines.select(
+        "file_name", F.col("file_name").alias("_tag"), "fault", *spec.keys, *spec.update_columns
+    )
+    return _load_rows(spark, warehouse, rows, spec, others)

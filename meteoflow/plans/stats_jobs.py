@@ -14,7 +14,12 @@ from meteoflow.operators.stats import yearly_stats
 from meteoflow.schemas import OBSERVATIONS, YEARLY_STATS
 from meteoflow.sources import tables
 
-REFRESHED_MARKER = "REFRESHED"
+TOUCHED_SCHEMA = "station_id STRING, year INT"
+
+
+def waiting_folder(warehouse: str) -> str:
+    """Where loads leave the station-years that a refresh has yet to recompute."""
+    return f"{warehouse.rstrip('/')}/_to_refresh"
 
 
 def refresh_yearly_stats(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -32,23 +37,17 @@ def refresh_yearly_stats(spark: SparkSession, warehouse: str) -> DataFrame:
 def refresh_after_loads(spark: SparkSession, warehouse: str) -> DataFrame:
     """Recompute the station-years of all loads whose statistics are not stored yet.
 
-    Loads run with ``track_touched`` keep their station-years until this job has
-    stored them, so a stop between a load and its refresh leaves nothing stale.
-    No load may run at the same time.
+    Loads run with ``track_touched`` queue their station-years, which leave the
+    queue once this job has stored them, so a stop between a load and its refresh
+    leaves nothing stale. Past loads cost nothing. No load may run at the same time.
     """
-    loads = f"{warehouse.rstrip('/')}/_loads"
-    waiting = [
-        f"{loads}/{run}"
-        for run in tables.subfolders(spark, loads)
-        if tables.path_exists(spark, f"{loads}/{run}/touched/{tables.SUCCESS_MARKER}")
-        and not tables.path_exists(spark, f"{loads}/{run}/{REFRESHED_MARKER}")
-    ]
+    waiting = tables.subfolders(spark, waiting_folder(warehouse))
     if not waiting:
         return tables.read_table(spark, warehouse, YEARLY_STATS)
-    touched = spark.read.parquet(*[f"{load}/touched" for load in waiting])
+    touched = spark.read.schema(TOUCHED_SCHEMA).parquet(*[f"{waiting_folder(warehouse)}/{run}" for run in waiting])
     stats = refresh_touched_yearly_stats(spark, warehouse, touched)
-    for load in waiting:
-        tables.touch(spark, f"{load}/{REFRESHED_MARKER}")
+    for run in waiting:
+        tables.move_folder(spark, f"{waiting_folder(warehouse)}/{run}", f"{warehouse.rstrip('/')}/_refreshed/{run}")
     return stats
 
 
@@ -56,25 +55,17 @@ def refresh_touched_yearly_stats(spark: SparkSession, warehouse: str, touched: D
     """Recompute only the station-years in ``touched`` (station_id, year).
 
     Each touched pair is recomputed from its whole year of stored
-    observations. The scan reads only the bucket folders of the touched
-    stations: their bucket numbers (at most one per folder) are collected
-    and become a partition filter. A load that stopped while publishing is
-    completed first.
+    observations, reading only the folders of those stations and years. A load
+    that stopped while publishing is completed first.
     """
     tables.recover(spark, warehouse, OBSERVATIONS)
     pairs = touched.select("station_id", F.col("year").cast("int").alias("year")).distinct()
-    spec = tables.stored_spec(spark, warehouse, OBSERVATIONS)
-    buckets = [
-        r[0]
-        for r in pairs.select(tables.bucket_of(spec, F.col("station_id")).alias("b")).distinct().collect()
-    ]
-    observations = tables.read_table(spark, warehouse, spec, keep_bucket=True).where(
-        F.col(spec.partition_column).isin(buckets)
-    )
+    days = pairs.select("station_id", F.make_date("year", F.lit(1), F.lit(1)).alias("date"))
+    observations = tables.read_folders_of(spark, warehouse, OBSERVATIONS, days)
     scoped = (
         observations.withColumn("year", F.year("date"))
         .join(pairs, ["station_id", "year"], "left_semi")
-        .select(*spec.columns)
+        .select(*OBSERVATIONS.columns)
     )
     tables.merge_into(spark, warehouse, YEARLY_STATS, yearly_stats(scoped))
     return tables.read_table(spark, warehouse, YEARLY_STATS)

@@ -13,10 +13,11 @@ class TableSpec:
 
     ``keys`` are non-null and unique together. An upsert overwrites
     ``update_columns`` of existing keys; other non-key columns keep their
-    stored value. With ``bucket_column`` set the table is written in
-    ``buckets`` folders by ``pmod(xxhash64(bucket_column), buckets)`` so an
-    upsert only rewrites the folders its keys fall in. ``buckets`` is part of
-    the table's layout and must not change once data is written.
+    stored value. A large table is written in folders, one per year of
+    ``year_column`` (a date or a number) and, below it, ``buckets`` folders by
+    ``pmod(xxhash64(bucket_column), buckets)``, so an upsert rewrites and a
+    lookup reads only the folders its keys fall in. The layout is fixed when the
+    table is first written.
     """
 
     name: str
@@ -26,14 +27,17 @@ class TableSpec:
     bucket_column: str | None = None
     buckets: int = 0
     sort_columns: tuple[str, ...] = field(default=())
+    year_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
     @property
-    def partition_column(self) -> str | None:
-        return f"{self.bucket_column}_bucket" if self.bucket_column else None
+    def folder_columns(self) -> list[str]:
+        """Columns that name the folders, outer ones first."""
+        year = ["folder_year"] if self.year_column else []
+        return year + ([f"{self.bucket_column}_bucket"] if self.bucket_column else [])
 
 
 OBSERVATION_SCHEMA = T.StructType(
@@ -72,8 +76,9 @@ OBSERVATIONS = TableSpec(
     keys=("station_id", "date"),
     update_columns=MEASURES,
     bucket_column="station_id",
-    buckets=64,
+    buckets=4,
     sort_columns=("station_id", "date"),
+    year_column="date",
 )
 
 YEARLY_STATS = TableSpec(
@@ -82,8 +87,9 @@ YEARLY_STATS = TableSpec(
     keys=("station_id", "year"),
     update_columns=STAT_COLUMNS,
     bucket_column="station_id",
-    buckets=16,
+    buckets=2,
     sort_columns=("station_id", "year"),
+    year_column="year",
 )
 
 CORN_YIELD = TableSpec(

@@ -94,6 +94,11 @@ def _decoded(uri_part: Column) -> Column:
     return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
 
 
+def file_name_of_row() -> Column:
+    """The decoded name of the file that a scanned row comes from."""
+    return _decoded(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+
+
 def read_station_text(
     spark: SparkSession,
     path: str,
@@ -121,9 +126,8 @@ def read_station_text(
     raw = reader.load(path)
     if uri_names is not None:
         raw = raw.where(F.col("_metadata.file_name").isin(uri_names))
-    parts = F.split(F.col("_metadata.file_path"), "/")
-    folder = _decoded(F.element_at(parts, -2))
-    name = _decoded(F.element_at(parts, -1))
+    folder = _decoded(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+    name = file_name_of_row()
     return raw.select(
         F.concat_ws("/", folder, name).alias("file_key"),
         name.alias("file_name"),

@@ -2,10 +2,10 @@
 
 Layout of a warehouse::
 
-    <warehouse>/<table>/                 the table (bucket folders if bucketed)
+    <warehouse>/<table>/                 the table, large ones as folder_year=*/<column>_bucket=*/
     <warehouse>/checkpoints/             the ledger, append-only
     <warehouse>/_staging/<table>/<run>/  one merge: incoming/, merged/, PUBLISHED
-    <warehouse>/_reports/<run>/          per-file outcome of one load
+    <warehouse>/_history/                per-file outcome of every load, by target table
 
 A merge never overwrites a path it reads. It writes the incoming batch and
 then the merged folders to a fresh staging folder, and only then replaces
@@ -78,6 +78,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _fs(spark, source)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(p, to):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (never a caller's path)."""
     fs, p = _fs(spark, path)
@@ -102,70 +110,103 @@ def bucket_of(spec: TableSpec, value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(spec.buckets)).cast("int")
 
 
-def bucket_filter(spec: TableSpec, value) -> Column:
-    """Partition filter for rows whose bucket column equals ``value``.
+def folders_of(spec: TableSpec, values: dict[str, Column]) -> dict[str, Column]:
+    """The folder columns that follow from the given key values.
 
-    The hash of a literal folds to a constant, so the scan prunes folders.
+    Values may be literals: their folders fold to constants, so scans prune.
     """
-    return F.col(spec.partition_column) == bucket_of(spec, F.lit(value))
+    found = {}
+    if spec.year_column in values:
+        is_date = isinstance(spec.schema[spec.year_column].dataType, T.DateType)
+        value = values[spec.year_column]
+        found["folder_year"] = (F.year(value) if is_date else value).cast("int")
+    if spec.bucket_column in values:
+        found[f"{spec.bucket_column}_bucket"] = bucket_of(spec, values[spec.bucket_column])
+    return found
 
 
 def stored_spec(spark: SparkSession, warehouse: str, spec: TableSpec) -> TableSpec:
-    """``spec`` with the bucket count the stored table was created with.
+    """``spec`` with the folder layout the stored table was created with.
 
-    Bucket counts are fixed when a table is first written (``write_table``
-    takes a count for large tables); every later read, filter and merge
-    must hash into the same number of folders.
+    The layout is fixed when a table is first written (``write_table`` takes a
+    bucket count for large tables); every later read, filter and merge follows it.
     """
-    if not spec.partition_column:
-        return spec
     path = f"{table_path(warehouse, spec.name)}/{LAYOUT_FILE}"
-    if not path_exists(spark, path):
+    if not spec.folder_columns or not path_exists(spark, path):
         return spec
     fields = dict(line.split("=", 1) for line in read_text(spark, path).split() if "=" in line)
-    return replace(spec, buckets=int(fields["buckets"]))
+    return replace(spec, buckets=int(fields["buckets"]), year_column=fields.get("year_column") or None)
 
 
 def _record_layout(spark: SparkSession, warehouse: str, spec: TableSpec) -> None:
-    if spec.partition_column:
-        write_text(spark, f"{table_path(warehouse, spec.name)}/{LAYOUT_FILE}", f"buckets={spec.buckets}\n")
+    if spec.folder_columns:
+        text = f"buckets={spec.buckets}\nyear_column={spec.year_column or ''}\n"
+        write_text(spark, f"{table_path(warehouse, spec.name)}/{LAYOUT_FILE}", text)
 
 
 def stored_schema(spec: TableSpec) -> T.StructType:
-    """The declared columns plus the bucket folder column, if any."""
-    fields = list(spec.schema.fields)
-    if spec.partition_column:
-        fields.append(T.StructField(spec.partition_column, T.IntegerType(), False))
-    return T.StructType(fields)
+    """The declared columns plus the folder columns, if any."""
+    folders = [T.StructField(name, T.IntegerType(), False) for name in spec.folder_columns]
+    return T.StructType(list(spec.schema.fields) + folders)
 
 
-def read_table(spark: SparkSession, warehouse: str, spec: TableSpec, keep_bucket: bool = False) -> DataFrame:
-    """A warehouse table with its declared schema; empty if never written."""
+def _stored_rows(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
+    """All columns of a table whose layout ``spec`` describes; empty if never written."""
     path = table_path(warehouse, spec.name)
     if not path_exists(spark, path):
         return spark.createDataFrame([], stored_schema(spec))
-    schema = stored_schema(spec)
-    df = spark.read.schema(schema).parquet(path)
-    return df if keep_bucket else df.select(*spec.columns)
+    return spark.read.schema(stored_schema(spec)).parquet(path)
+
+
+def read_table(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
+    """A warehouse table with its declared schema; empty if never written."""
+    return _stored_rows(spark, warehouse, stored_spec(spark, warehouse, spec)).select(*spec.columns)
+
+
+def read_equal(spark: SparkSession, warehouse: str, spec: TableSpec, values: dict[str, object]) -> DataFrame:
+    """Rows whose columns equal ``values``, read from only the folders that can hold them."""
+    spec = stored_spec(spark, warehouse, spec)
+    rows = _stored_rows(spark, warehouse, spec)
+    literals = {name: F.lit(value).cast(spec.schema[name].dataType) for name, value in values.items()}
+    for name, value in {**folders_of(spec, literals), **literals}.items():
+        rows = rows.where(F.col(name) == value)
+    return rows.select(*spec.columns)
+
+
+def _folder_code(year: Column, bucket: Column) -> Column:
+    """One number per pair of folders; it depends on folder columns alone, so filters on it prune."""
+    return F.shiftleft(year.cast("long"), 32) + bucket
+
+
+def read_folders_of(spark: SparkSession, warehouse: str, spec: TableSpec, keys: DataFrame) -> DataFrame:
+    """Rows in the folders that rows with ``keys`` fall in.
+
+    One number per such folder reaches the driver.
+    """
+    spec = stored_spec(spark, warehouse, spec)
+    rows = _stored_rows(spark, warehouse, spec)
+    if spec.folder_columns:
+        none = {name: F.lit(0) for name in ("folder_year", f"{spec.bucket_column}_bucket")}
+        given = {name: F.col(name) for name in keys.columns}
+        touched = keys.select(_folder_code(*(none | folders_of(spec, given)).values()).alias("code")).distinct()
+        stored = none | {name: F.col(name) for name in spec.folder_columns}
+        rows = rows.where(_folder_code(*stored.values()).isin([row.code for row in touched.collect()]))
+    return rows.select(*spec.columns)
 
 
 def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows arranged for writing: one task per folder where it fits (the
-    rebalance lets adaptive execution split a hot folder) and sorted by key
-    so Parquet row-group statistics serve key lookups."""
-    if spec.partition_column:
-        df = df.withColumn(spec.partition_column, bucket_of(spec, F.col(spec.bucket_column)))
-        df = df.hint("rebalance", spec.partition_column)
-    else:
-        df = df.hint("rebalance")
-    sort = list(spec.sort_columns or spec.keys)
-    return df.sortWithinPartitions(*sort)
+    rebalance lets adaptive execution split a hot folder) and sorted by folder
+    and key so Parquet row-group statistics serve key lookups."""
+    df = df.withColumns(folders_of(spec, {name: F.col(name) for name in spec.columns}))
+    df = df.hint("rebalance", *spec.folder_columns)
+    return df.sortWithinPartitions(*spec.folder_columns, *(spec.sort_columns or spec.keys))
 
 
 def _write(df: DataFrame, spec: TableSpec, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
     writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    if spec.partition_column:
-        writer = writer.partitionBy(spec.partition_column)
+    if spec.folder_columns:
+        writer = writer.partitionBy(*spec.folder_columns)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -191,9 +232,8 @@ def _staging_root(warehouse: str, spec: TableSpec) -> str:
 def _publish(spark: SparkSession, warehouse: str, spec: TableSpec, run_folder: str) -> None:
     merged = f"{run_folder}/merged"
     staged = spark.read.schema(stored_schema(spec)).parquet(merged)
-    if spec.partition_column:
-        staged = staged.sortWithinPartitions(spec.partition_column, *(spec.sort_columns or spec.keys))
-    _write(staged, spec, table_path(warehouse, spec.name), dynamic=bool(spec.partition_column))
+    staged = staged.sortWithinPartitions(*spec.folder_columns, *(spec.sort_columns or spec.keys))
+    _write(staged, spec, table_path(warehouse, spec.name), dynamic=bool(spec.folder_columns))
     touch(spark, f"{run_folder}/{PUBLISHED_MARKER}")
 
 
@@ -221,10 +261,9 @@ def merge_into(
     """Upsert ``source`` (one row per key) into the warehouse table.
 
     Steps: stage the incoming rows (this also cuts their lineage; skipped
-    when the caller says ``source`` already reads staged files), find the
-    bucket folders they touch (at most ``spec.buckets`` small integers reach
-    the driver), merge with only those folders, stage the result, publish it
-    over the same folders, and release this run's staging folder.
+    when the caller says ``source`` already reads staged files), merge them
+    with only the year and bucket folders they touch, stage the result, publish
+    it over the same folders, and release this run's staging folder.
     """
     spec = stored_spec(spark, warehouse, spec)
     recover(spark, warehouse, spec)
@@ -237,16 +276,7 @@ def merge_into(
         source.select(*cols).write.mode("overwrite").parquet(incoming_path)
         incoming = spark.read.parquet(incoming_path)
 
-    target = read_table(spark, warehouse, spec, keep_bucket=True)
-    if spec.partition_column:
-        touched = [
-            r[0]
-            for r in incoming.select(bucket_of(spec, F.col(spec.bucket_column)).alias("b"))
-            .distinct()
-            .collect()
-        ]
-        target = target.where(F.col(spec.partition_column).isin(touched))
-    merged = upsert(target.select(*spec.columns), incoming, spec)
+    merged = upsert(read_folders_of(spark, warehouse, spec, incoming), incoming, spec)
     _write(_layout(merged, spec), spec, f"{folder}/merged")
     _publish(spark, warehouse, spec, folder)
     _record_layout(spark, warehouse, spec)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -96,8 +98,40 @@ def test_bucket_count_chosen_at_creation_is_kept_by_merges(spark):
     assert tables.stored_spec(spark, warehouse, OBSERVATIONS).buckets == 5
     delta = [("S%02d" % i, D(2000, 1, 1), 2.0, None, 2.0) for i in range(0, 30, 3)]
     tables.merge_into(spark, warehouse, OBSERVATIONS, spark.createDataFrame(delta, OBSERVATION_SCHEMA))
-    stored = tables.read_table(spark, warehouse, OBSERVATIONS, keep_bucket=True)
-    assert {r[0] for r in stored.select("station_id_bucket").distinct().collect()} <= set(range(5))
+    folders = tables.subfolders(spark, f"{warehouse}/weather_data/folder_year=2000")
+    assert set(folders) <= {f"station_id_bucket={k}" for k in range(5)}
+    stored = tables.read_table(spark, warehouse, OBSERVATIONS)
     got = {r[0]: r[2] for r in stored.collect()}
     assert len(got) == 30 and stored.count() == 30
     assert all(got["S%02d" % i] == (2.0 if i % 3 == 0 else 1.0) for i in range(30))
+
+
+def stored_files(warehouse):
+    base = warehouse.removeprefix("file:")
+    names = [os.path.join(d, f) for d, _, files in os.walk(f"{base}/weather_data") for f in files if f.startswith("part-")]
+    return {name: os.stat(name).st_mtime_ns for name in names}
+
+
+def test_a_merge_leaves_files_of_other_years_and_buckets_alone(spark, workdir):
+    base = [("S%02d" % i, D(year, 3, 1), 1.0, 1.0, 1.0) for i in range(20) for year in range(1990, 1996)]
+    tables.write_table(spark.createDataFrame(base, OBSERVATION_SCHEMA), workdir, OBSERVATIONS)
+    before = stored_files(workdir)
+    delta = [("S03", D(1993, 3, 1), 2.0, 2.0, 2.0), ("S03", D(1995, 7, 1), 3.0, 3.0, 3.0)]
+    tables.merge_into(spark, workdir, OBSERVATIONS, spark.createDataFrame(delta, OBSERVATION_SCHEMA))
+    after = stored_files(workdir)
+    gone = {os.path.dirname(name) for name in before if after.get(name) != before[name]}
+    assert len(gone) == 2 and {name.split("folder_year=")[1][:4] for name in gone} == {"1993", "1995"}
+    got = {r[:2]: r[2] for r in tables.read_table(spark, workdir, OBSERVATIONS).collect()}
+    assert len(got) == 121 and got["S03", D(1993, 3, 1)] == 2.0 and got["S04", D(1993, 3, 1)] == 1.0
+
+
+def test_tables_stored_before_year_folders_existed_keep_their_layout(spark, workdir):
+    old = dataclasses.replace(OBSERVATIONS, year_column=None, buckets=3)
+    base = [("S%02d" % i, D(1990 + i, 3, 1), 1.0, 1.0, 1.0) for i in range(20)]
+    tables.write_table(spark.createDataFrame(base, OBSERVATION_SCHEMA), workdir, old)
+    tables.write_text(spark, f"{workdir}/weather_data/_layout", "buckets=3\n")
+    delta = spark.createDataFrame([("S03", D(1993, 3, 1), 2.0, 2.0, 2.0)], OBSERVATION_SCHEMA)
+    tables.merge_into(spark, workdir, OBSERVATIONS, delta)
+    assert {name[:17] for name in tables.subfolders(spark, f"{workdir}/weather_data")} == {"station_id_bucket"}
+    got = {r[0]: r[2] for r in tables.read_table(spark, workdir, OBSERVATIONS).collect()}
+    assert len(got) == 20 and got["S03"] == 2.0

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from meteoflow.operators import lookup
+import pytest
+
 from meteoflow.operators.stats import yearly_stats
 from meteoflow.plans import jobs
-from meteoflow.schemas import OBSERVATION_SCHEMA, OBSERVATIONS
+from meteoflow.plans.stored_lookups import stored_observations, stored_yearly_stats
+from meteoflow.schemas import OBSERVATION_SCHEMA, OBSERVATIONS, YEARLY_STATS
 from meteoflow.sources import tables
 from tests.conftest import data_dir
 
@@ -16,17 +18,46 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_station_lookup_prunes_bucket_folders_and_uses_top_k(spark, workdir):
-    rows = [("S%03d" % i, dt.date(2000, 1, 1 + d), 1.0, 2.0, 3.0) for i in range(40) for d in range(3)]
-    tables.write_table(spark.createDataFrame(rows, OBSERVATION_SCHEMA), workdir, OBSERVATIONS)
-    stored = tables.read_table(spark, workdir, OBSERVATIONS, keep_bucket=True)
-    pruned = stored.where(tables.bucket_filter(OBSERVATIONS, "S007")).select(*OBSERVATIONS.columns)
-    page = lookup.lookup_observations(pruned, station_id="S007", limit=2, offset=1)
+def partitions_read(df) -> int:
+    """Folders that the scan of a frame reads; Spark counts them on its first run."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numPartitions").value()
+
+
+@pytest.mark.parametrize("buckets", [3, 7])
+def test_lookups_read_only_folders_that_can_match(spark, workdir, buckets):
+    rows = [("S%03d" % i, dt.date(2000 + d, 1, 1), 1.0, 2.0, 3.0) for i in range(40) for d in range(5)]
+    observations = spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    tables.write_table(observations, workdir, OBSERVATIONS, buckets=buckets)
+    tables.write_table(yearly_stats(observations), workdir, YEARLY_STATS, buckets=buckets)
+
+    page = stored_observations(spark, workdir, station_id="S007", limit=2, offset=1)
     text = plan(page)
     assert "PartitionFilters: [isnotnull(station_id_bucket" in text
-    assert "PushedFilters: [IsNotNull(station_id), EqualTo(station_id,S007)]" in text
-    assert "TakeOrderedAndProject" in text
-    assert [r["date"] for r in page.collect()] == [dt.date(2000, 1, 2), dt.date(2000, 1, 3)]
+    assert "EqualTo(station_id,S007)" in text and "TakeOrderedAndProject" in text
+    assert partitions_read(page) == 5
+    assert [r["date"] for r in page.collect()] == [dt.date(2001, 1, 1), dt.date(2002, 1, 1)]
+    by_date = stored_observations(spark, workdir, date="2003-01-01", limit=100)
+    assert by_date.count() == 40 and partitions_read(by_date) == buckets
+    assert partitions_read(stored_observations(spark, workdir, station_id="S007", date="2003-01-01")) == 1
+
+    assert [r["year"] for r in stored_yearly_stats(spark, workdir, station_id="S007").collect()] == list(range(2000, 2005))
+    assert partitions_read(stored_yearly_stats(spark, workdir, year=2003)) == buckets
+    assert partitions_read(stored_yearly_stats(spark, workdir, station_id="S007", year="2003")) == 1
+
+
+def test_walking_pages_by_key_gives_every_match_once(spark, workdir):
+    rows = [("S%d" % (i % 3), dt.date(2000 + i % 7, 1 + i % 11, 1), 1.0, None, None) for i in range(231)]
+    tables.write_table(spark.createDataFrame(rows, OBSERVATION_SCHEMA), workdir, OBSERVATIONS)
+    for filters in ({"station_id": "S1"}, {"date": "2003-04-01"}):
+        seen, after = [], None
+        while page := stored_observations(spark, workdir, **filters, limit=10, after=after).collect():
+            seen += page
+            after = (page[-1].station_id, page[-1].date)
+        assert seen == stored_observations(spark, workdir, **filters, limit=1000).collect() and seen
+    late = stored_observations(spark, workdir, station_id="S1", limit=10, after=("S1", "2006-01-01"))
+    assert "limit=10" in plan(late)  # not the rows before it as well
 
 
 def test_yearly_stats_pushes_the_measure_filter_and_aggregates_in_two_phases(spark):

@@ -46,8 +46,9 @@ def test_interrupted_load_then_rerun_equals_clean_run(spark, workdir, stop_at):
     broken_wh = seeded(spark, f"{workdir}/broken")
     if stop_at == "publish":
         def half_publish(spark_, warehouse_, spec, run_folder):
-            touched = tables.subfolders(spark_, f"{run_folder}/merged")
-            tables.remove_own_folder(spark_, f"{tables.table_path(warehouse_, spec.name)}/{touched[0]}")
+            year = tables.subfolders(spark_, f"{run_folder}/merged")[0]
+            touched = f"{year}/{tables.subfolders(spark_, f'{run_folder}/merged/{year}')[0]}"
+            tables.remove_own_folder(spark_, f"{tables.table_path(warehouse_, spec.name)}/{touched}")
             raise RuntimeError("stopped")
         patch = mock.patch.object(tables, "_publish", half_publish)
     else:
@@ -130,8 +131,9 @@ def test_a_rerun_opens_only_new_files(spark, workdir):
     assert files_opened(ingest.delivery_to_load(spark, folder, warehouse)[1]) == 3
     first = ingest.ingest_delivery(spark, folder, warehouse).report
     assert [(r.status, r.row_count) for r in first.collect()] == [("loaded", 1)] * 3
-    assert files_opened(ingest.delivery_to_load(spark, folder, warehouse)[1]) == 0
-    again = ingest.ingest_delivery(spark, folder, warehouse).report
+    assert ingest.delivery_to_load(spark, folder, warehouse)[1] is None
+    with mock.patch.object(tables, "merge_into", side_effect=AssertionError("nothing is left to load")):
+        again = ingest.ingest_delivery(spark, folder, warehouse).report
     assert [(r.status, r.row_count) for r in again.collect()] == [("skipped", 0)] * 3
     write_files(folder, {"ST_C.txt": tsv("20000101|    1|    2|    3")})
     assert files_opened(ingest.delivery_to_load(spark, folder, warehouse)[1]) == 1
