@@ -77,12 +77,17 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind; ``n_chars`` follows the text."""
-    found = find_personal_data(docs, train_span_model(docs), keep=docs.columns)
-    clean = found.withColumn("text", F.when(F.size("spans") > 0, redacted()).otherwise(F.col("text")))
+    """All documents, with personal data replaced by its kind; ``n_chars`` follows the text.
+
+    Texts without any, NULL ones included, stay as they are.
+    """
+    whole_rows = docs.select(F.struct("*").alias("row"), "text")
+    found = find_personal_data(whole_rows, train_span_model(docs), keep=["row"])
+    clean = F.when(F.size("spans") > 0, redacted()).otherwise(F.col("row.text"))
+    columns = {name: F.col(f"row.`{name}`") for name in docs.columns} | {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+        columns["n_chars"] = F.length("clean").cast(docs.schema["n_chars"].dataType)
+    return found.select("row", clean.alias("clean")).select(*[c.alias(name) for name, c in columns.items()])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
