@@ -158,6 +158,15 @@ def test_personal_data_spans(spark, nothing):
     assert personal_data.train_span_model(nothing) is None
 
 
+def test_spans_with_one_start_are_listed_by_kind(spark):
+    # Made-up addresses that begin like another kind of personal data.
+    texts = [("10.0.0.1@example.com",), ("+12025550143@example.com",)]
+    found = personal_data.find_personal_data(spark.createDataFrame(texts, "text string"), None, keep=())
+    assert {r[0] for r in found.select(personal_data.listed("base")).collect()} == {
+        "email:0:20,ip:0:8", "email:0:24,phone:0:12"
+    }
+
+
 def test_personal_data_written_in_other_ways(spark):
     # Made-up contacts and numbers. Most phones lack the '+', as in many real texts.
     rng = np.random.default_rng(2)

@@ -35,3 +35,13 @@ def test_only_the_leaking_rows_go(spark, tmp_path):
     rows = [(None, f"so {item}", "x"), (4, f"{item} so", "x"), (4, "clean text", "x"), (None, "other text", "x")]
     kept = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
     assert rows_of(kept) == [("4", "clean text", "x"), ("None", "other text", "x")]
+
+
+def test_redaction_keeps_other_columns_and_missing_texts(spark, tmp_path):
+    # Made-up addresses; columns are named like those that the operator adds.
+    schema = "doc_id long, text string, base string, spans string, row string, clean string, n_chars int"
+    rows = [(1, "to a@b.de now", "b", "s", "r", "c", 13), (None, None, "b", "s", "r", None, None), (1, "", None, "s", "r", "c", 0)]
+    kept = corpus_pipeline.redact_personal_data(spark, spark.createDataFrame(rows, schema), str(tmp_path))
+    expected = [(1, "to [email] now", *rows[0][2:6], 14), *rows[1:]]
+    assert kept.schema.simpleString() == spark.createDataFrame(rows, schema).schema.simpleString()
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
