@@ -31,7 +31,8 @@ def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Written out, so that a key stays with its row however often it is read.
     """
     path = fresh_dir(spark, "corpus-keys")
-    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
+    keyed.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
