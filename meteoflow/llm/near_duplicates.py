@@ -31,6 +31,7 @@ from meteoflow.llm.components import connected_components
 from meteoflow.llm.corpus import read_corpus
 from meteoflow.llm.fingerprints import LOWER, Sequence, find_words, mix, text_blocks
 from meteoflow.llm.shared_names import shared_rows
+from meteoflow.sources.tables import remove_own_folder
 
 SHINGLE_WORDS = 3
 SIMILAR_PERCENT = 90
@@ -199,9 +200,11 @@ def similar_groups(
     # Keys travel with ids, which compress better than set names.
     keys = texts.select("doc", "text").mapInArrow(send_keys, "doc long, name long")
     sized = described.select("doc", "node", F.col("n_shingles").alias("size"))
-    agreeing = stored(
-        shared_rows(keys).join(sized, "doc").select(F.col("name").alias("key"), "node", "size").distinct()
+    first_agreeing = fresh_dir(spark, "near-duplicates")
+    shared_rows(keys).join(sized, "doc").select(F.col("name").alias("key"), "node", "size").distinct().write.parquet(
+        first_agreeing
     )
+    agreeing = spark.read.parquet(first_agreeing)
     # The text that others were edited from shares most with them, so it makes the best hub.
     shared = agreeing.groupBy("node", "size").agg(F.count("*").alias("n_shared"))
     if percent < CLASS_PERCENT:
@@ -213,6 +216,7 @@ def similar_groups(
     )
     hubs = hubs.where("first < last").select("key", F.col("most.node").alias("hub"))
     agreeing = stored(agreeing.join(hubs, "key").select("key", "node", "hub"))
+    remove_own_folder(spark, first_agreeing)
 
     involved = agreeing.select("node").distinct()
     holders = described.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
