@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,27 +75,27 @@ def _remember(warehouse: str, target_table: str, run: str, report: DataFrame) ->
     rows.write.mode("append").parquet(_history_folder(warehouse, target_table))
 
 
+def _why_ignored() -> Column:
+    """Why a listed file is no station file to load; NULL if it is one."""
+    return F.when(~is_station_file_name(F.col("file_name")), F.lit("not a station file name")).when(
+        ~F.col("has_lines"), F.lit("file has no lines")
+    )
+
+
 def _statuses(files: DataFrame, verdicts: DataFrame, recorded: DataFrame, reprocess: bool) -> DataFrame:
     """The report: what happens to each file and how many rows it loads."""
-    is_station = is_station_file_name(F.col("file_name"))
     df = files.join(verdicts.select("file_key", "n_lines", F.col("reason").alias("fault")), "file_key", "left")
     if not reprocess:
         df = df.join(recorded.withColumn("_recorded", F.lit(True)), "file_name", "left")
     else:
         df = df.withColumn("_recorded", F.lit(None).cast("boolean"))
     status = (
-        F.when(~is_station, F.lit("ignored"))
-        .when(~F.col("has_lines"), F.lit("ignored"))
+        F.when(_why_ignored().isNotNull(), F.lit("ignored"))
         .when(F.col("_recorded").isNotNull(), F.lit("skipped"))
         .when(F.col("fault").isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("loaded"))
     )
-    reason = (
-        F.when(~is_station, F.lit("not a station file name"))
-        .when(~F.col("has_lines"), F.lit("file has no lines"))
-        .when(F.col("_recorded").isNotNull(), F.lit(None))
-        .when(F.col("fault").isNotNull(), F.col("fault"))
-    )
+    reason = F.coalesce(_why_ignored(), F.when(F.col("_recorded").isNull(), F.col("fault")))
     df = df.select("file_key", "file_name", "arrival", status.alias("status"), "n_lines", reason.alias("reason"))
     if not reprocess:
         # Only the first pending, non-rejected arrival of a name loads: arrivals
@@ -221,8 +221,11 @@ def delivery_to_load(
 def _nothing_pending(spark: SparkSession, warehouse: str, files: DataFrame, audit: bool, track: bool) -> LoadResult:
     """The outcome of a load that finds every file recorded, without reading any."""
     tables.recover(spark, warehouse, OBSERVATIONS)
-    nothing = spark.createDataFrame([], "file_key STRING, n_lines LONG, reason STRING")
-    report = _statuses(files, nothing, files.select("file_name").distinct(), reprocess=False)
+    why = _why_ignored()
+    status = F.when(why.isNull(), F.lit("skipped")).otherwise(F.lit("ignored"))
+    report = files.coalesce(1).select(
+        "file_key", "file_name", "arrival", status.alias("status"), F.lit(0).cast("long").alias("row_count"), why.alias("reason")
+    )
     _remember(warehouse, OBSERVATIONS.name, run_id(), report)
     counts = "file_key STRING, inserted LONG, updated LONG, unchanged LONG"
     return LoadResult(
