@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -82,6 +83,27 @@ def test_strings_of_earlier_documents(corpus, nothing):
     assert suffix_index.remove_earlier_strings(nothing).count() == 0
 
 
+def test_copied_and_rival_segments_in_batches_of_any_size(spark):
+    rng = random.Random(3)
+    listed = sorted({(rng.randrange(9), rng.randrange(4), rng.randrange(12)) for _ in range(150)})
+    first = {}
+    for anchor, content, doc in listed:
+        first.setdefault((anchor, content), doc)
+    rivals = Counter(anchor for anchor, _ in first)
+    copied = Counter((d, c) for a, c, d in listed if d > first[a, c])
+    compared = Counter((d, c) for (a, c), d in first.items() if rivals[a] > 1)
+    rows = spark.createDataFrame(listed, "anchor long, content long, doc long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for size in (1, 3, 10000):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+            found = suffix_index.sort_segments(rows).collect()
+            assert Counter((r.doc, c) for r in found for c in r.copied) == copied
+            assert Counter((r.doc, c) for r in found for c in r.compared) == compared
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_near_duplicate_groups(corpus, nothing, width, percent):
     sets = []
