@@ -49,6 +49,10 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+#: Most file names that one scan is told to open; a folder with more pending files takes several scans.
+FILES_PER_SCAN = 10_000
+
+
 @dataclass
 class LoadResult:
     """Outcome of one load: the per-file report, the (station_id, year)
@@ -112,7 +116,7 @@ def load_station_files(
     spark: SparkSession,
     warehouse: str,
     files: DataFrame,
-    lines: DataFrame,
+    lines: DataFrame | list[DataFrame],
     *,
     reprocess: bool = False,
     audit: bool = False,
@@ -124,7 +128,8 @@ def load_station_files(
     """Load one batch of station files into ``spec``'s table.
 
     ``files``: file_key, file_name, arrival, has_lines. ``lines``: file_key,
-    file_name, line_no, line; files that are skipped anyway need none. Keys are
+    file_name, line_no, line; files that are skipped anyway need none. Several
+    such frames are parsed one after the other and load as one batch. Keys are
     stringified in the report. With ``audit`` the
     rows are compared with the stored ones before the merge; with
     ``track_touched`` the (station_id, year) pairs of the loaded rows are
@@ -139,15 +144,20 @@ def load_station_files(
     files = files.select(
         F.col("file_key").cast("string").alias("file_key"), "file_name", "arrival", "has_lines"
     )
-    lines = lines.where(is_station_file_name(F.col("file_name"))).select(
-        F.col("file_key").cast("string").alias("file_key"), "file_name", "line_no", "line"
-    )
-    assessed = clean.assessed_station_lines(lines)
+    assessed = [
+        clean.assessed_station_lines(
+            part.where(is_station_file_name(F.col("file_name"))).select(
+                F.col("file_key").cast("string").alias("file_key"), "file_name", "line_no", "line"
+            )
+        )
+        for part in (lines if isinstance(lines, list) else [lines])
+    ]
 
     # 1. Typed values of every line, parsed once.
-    assessed.select(
-        "file_key", P.station_from_file_name(F.col("file_name")).alias("station_id"), "date", *MEASURES, "fault"
-    ).write.parquet(f"{work}/parsed")
+    for part in assessed:
+        part.select(
+            "file_key", P.station_from_file_name(F.col("file_name")).alias("station_id"), "date", *MEASURES, "fault"
+        ).write.mode("append").parquet(f"{work}/parsed")
     parsed = spark.read.parquet(f"{work}/parsed")
 
     # 2. The report, materialized before the ledger changes.
@@ -165,7 +175,9 @@ def load_station_files(
     if quarantine and totals["rejected"]:
         set_aside = f"{warehouse.rstrip('/')}/_quarantine/{run}"
         rejected = report.where(F.col("status") == "rejected").select("file_key")
-        clean.faulty_lines(assessed.join(rejected, "file_key", "left_semi")).write.parquet(set_aside)
+        for part in assessed:
+            faulty = clean.faulty_lines(part.join(rejected, "file_key", "left_semi"))
+            faulty.write.mode("append").parquet(set_aside)
 
     # 3. Rows of the files that load.
     loading = report.where(F.col("status") == "loaded").select("file_key", "arrival")
@@ -200,22 +212,21 @@ def load_station_files(
 
 def delivery_to_load(
     spark: SparkSession, delivery_folder: str, warehouse: str, reprocess: bool = False
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame, list[DataFrame]]:
     """All files of a folder, and the lines of those that the ledger does not hold yet.
 
-    The lines are None if no file is pending. The names of one folder pass through
-    the driver, as in Spark's own listing.
+    The lines come as one frame for every ``FILES_PER_SCAN`` pending files, none if
+    no file is pending. The names of one folder pass through the driver, as in
+    Spark's own listing, but no query plan holds more than those of one scan.
     """
     listing = sf.folder_listing(spark, delivery_folder)
     files = listing.select("file_key", "file_name", "arrival", (F.col("size") > 0).alias("has_lines"))
-    pending = None
-    if not reprocess:
-        ledger = tables.read_ledger(spark, warehouse)
-        waiting = pending_files(listing.where("size > 0"), ledger, OBSERVATIONS.name)
-        pending = [row.uri_name for row in waiting.select("uri_name").collect()]
-        if not pending:
-            return files, None
-    return files, sf.read_station_text(spark, delivery_folder, uri_names=pending)
+    if reprocess:
+        return files, [sf.read_station_text(spark, delivery_folder)]
+    waiting = pending_files(listing.where("size > 0"), tables.read_ledger(spark, warehouse), OBSERVATIONS.name)
+    pending = sorted(row.uri_name for row in waiting.select("uri_name").collect())
+    scans = [pending[k : k + FILES_PER_SCAN] for k in range(0, len(pending), FILES_PER_SCAN)]
+    return files, [sf.read_station_text(spark, delivery_folder, uri_names=names) for names in scans]
 
 
 def _nothing_pending(spark: SparkSession, warehouse: str, files: DataFrame, audit: bool, track: bool) -> LoadResult:
@@ -250,7 +261,7 @@ def ingest_delivery(
     reports files a station scan skips.
     """
     files, lines = delivery_to_load(spark, delivery_folder, warehouse, reprocess)
-    if lines is None:
+    if not lines:
         return _nothing_pending(spark, warehouse, files, audit, track_touched)
     return load_station_files(
         spark, warehouse, files, lines, reprocess=reprocess, audit=audit, track_touched=track_touched
@@ -273,7 +284,7 @@ def ingest_delivery_to_database(
     from meteoflow.sources import jdbc
 
     files, lines = delivery_to_load(spark, delivery_folder, ledger_warehouse)
-    if lines is None:
+    if not lines:
         return _nothing_pending(spark, ledger_warehouse, files, audit=False, track=False)
 
     def upsert(source: DataFrame) -> None:

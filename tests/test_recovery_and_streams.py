@@ -118,10 +118,13 @@ def test_in_one_batch_a_rejected_arrival_does_not_hide_a_later_clean_one(spark,
     assert rows(tables.read_ledger(spark, warehouse)) == [("ST_Q.txt", "weather_data")]
 
 
-def files_opened(lines):
-    lines.collect()
-    scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numFiles").value() if scan.metrics().contains("numFiles") else 0
+def files_opened(scans):
+    opened = 0
+    for lines in scans:
+        lines.collect()
+        scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
+        opened += scan.metrics().apply("numFiles").value()
+    return opened
 
 
 def test_a_rerun_opens_only_new_files(spark, workdir):
@@ -131,7 +134,7 @@ def test_a_rerun_opens_only_new_files(spark, workdir):
     assert files_opened(ingest.delivery_to_load(spark, folder, warehouse)[1]) == 3
     first = ingest.ingest_delivery(spark, folder, warehouse).report
     assert [(r.status, r.row_count) for r in first.collect()] == [("loaded", 1)] * 3
-    assert ingest.delivery_to_load(spark, folder, warehouse)[1] is None
+    assert ingest.delivery_to_load(spark, folder, warehouse)[1] == []
     with mock.patch.object(tables, "merge_into", side_effect=AssertionError("nothing is left to load")):
         again = ingest.ingest_delivery(spark, folder, warehouse).report
     assert [(r.status, r.row_count) for r in again.collect()] == [("skipped", 0)] * 3
@@ -140,6 +143,19 @@ def test_a_rerun_opens_only_new_files(spark, workdir):
     assert files_opened(ingest.delivery_to_load(spark, folder, warehouse, reprocess=True)[1]) == 4
 
 
+def test_a_folder_loads_alike_in_several_scans(spark, workdir):
+    write_files(f"{workdir}/in/d1", FIRST | THIRD)
+    whole = ingest.ingest_delivery(spark, f"{workdir}/in/d1", f"{workdir}/whole")
+    with mock.patch.object(ingest, "FILES_PER_SCAN", 1):
+        scans = ingest.delivery_to_load(spark, f"{workdir}/in/d1", f"{workdir}/parts")[1]
+        parts = ingest.ingest_delivery(spark, f"{workdir}/in/d1", f"{workdir}/parts")
+    assert len(scans) > 1
+    assert rows(parts.report) == rows(whole.report)
+    assert rows(spark.read.parquet(parts.quarantine)) == rows(spark.read.parquet(whole.quarantine))
+    assert table_rows(spark, f"{workdir}/parts") == table_rows(spark, f"{workdir}/whole")
+    assert rows(tables.read_ledger(spark, f"{workdir}/parts")) == rows(tables.read_ledger(spark, f"{workdir}/whole"))
+
+
 def test_statistics_catch_up_after_a_stop_before_their_refresh(spark, workdir):
     write_files(f"{workdir}/in/d1", FIRST)
     write_files(f"{workdir}/in/d2", THIRD)
