@@ -126,6 +126,19 @@ def _close(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)).bitwiseAND(F.lit(_OPEN))) <= MOST_BITS
 
 
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """(variant, open, hub): rows of ``_variants`` that share their variant, with its most frequent node.
+
+    Spark expects no more rows of the listing than there are nodes and would
+    send all of them through the driver for a join that looks small.
+    """
+    # Each node becomes 64 rows, so the nodes are spread over all tasks first.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = _variants(nodes.repartition(parts, "fingerprint"))
+    hubs = listed.groupBy("variant").agg(F.max("open").alias("hub"), F.min("open").alias("least"))
+    return listed.hint("merge").join(hubs.where("least < hub").drop("least"), "variant")
+
+
 def linked_fingerprints(nodes: DataFrame) -> DataFrame:
     """(vertex, component) of all fingerprints that another one is close to.
 
@@ -138,11 +151,7 @@ def linked_fingerprints(nodes: DataFrame) -> DataFrame:
         rows.write.parquet(path)
         return spark.read.parquet(path)
 
-    # Each node becomes 64 rows, so the nodes are spread over all tasks first.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    listed = _variants(nodes.repartition(parts, "fingerprint"))
-    hubs = listed.groupBy("variant").agg(F.max("open").alias("hub"), F.min("open").alias("least"))
-    meeting = stored(listed.join(hubs.where("least < hub").drop("least"), "variant"))
+    meeting = stored(_meetings(nodes))
     near_hub = meeting.where((F.col("open") != F.col("hub")) & _close("open", "hub"))
     edges = stored(near_hub.select(_whole("open").alias("a"), _whole("hub").alias("b")).distinct())
     grouped = connected_components(edges)

@@ -87,6 +87,13 @@ def chats(spark):
     return spark.createDataFrame([(*row, "x", "x") for row in rows], CHAT).repartition(3)
 
 
+
+def test_simhash_sends_no_listed_variants_through_the_driver(spark):
+    nodes = spark.range(1000).selectExpr("xxhash64(id) AS fingerprint", "1L AS copies")
+    plan = simhash._meetings(nodes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def plain_nodes(paths):
     members, ends = defaultdict(list), defaultdict(list)
     for conv, path in paths:
