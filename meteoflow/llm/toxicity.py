@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,12 +87,14 @@ def train_chain(
         .limit(max_rows)
     )
     rows = _with_slots(docs.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")).join(wanted, "doc_id")
-    rows = rows.toPandas().sort_values("doc_id", kind="stable")
-    targets = [rows[f"is_{c}"].to_numpy(dtype=float) for c in categories]
+    # Arrow keeps the slots in flat arrays; as Python objects they would take ten times the memory.
+    rows = rows.toArrow()
+    rows = rows.take(np.argsort(rows["doc_id"].to_numpy(), kind="stable")).combine_chunks()
+    targets = [rows[f"is_{c}"].to_numpy().astype(float) for c in categories]
     if any(len(np.unique(target)) < 2 for target in targets):
         return None
-    offsets = np.concatenate([[0], np.cumsum([len(s) for s in rows["slots"]])])
-    slots = np.concatenate(rows["slots"].tolist()).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(rows["slots"]).to_numpy())])
+    slots = pc.list_flatten(rows["slots"]).to_numpy()
     fold = np.random.default_rng(0).permutation(len(rows)) % FOLDS
     held_out = np.zeros((len(rows), 0))
     models = []

@@ -256,3 +256,16 @@ def test_url_rules(spark):
         ("a.example.net", "/en/x", "example.net/en/"), ("x.net", "/", "net/"), ("b.example.com", "/de/", "example.com/de/"),
         ("net.org", "/fr/a", "org/fr/"), ("", "", None), ("", "", None), ("notnet", "/", None), ("x.net", "", None)]
     assert [r.verdict for r in found] == ["allow", "block", "block", "allow", "allow", "allow", "allow", "allow"]
+
+
+def test_toxicity_training_makes_no_python_object_of_every_word(corpus, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    labels = corpus.where("doc_id IS NOT NULL").selectExpr("doc_id", "doc_id % 2 AS quality", "doc_id % 4 < 2 AS toxic")
+
+    def refuse(self, *args):
+        raise AssertionError("texts arrive as Python objects")
+
+    monkeypatch.setattr(DataFrame, "collect", refuse)
+    monkeypatch.setattr(DataFrame, "toPandas", refuse)
+    assert len(toxicity.train_chain(corpus, labels.dropDuplicates(["doc_id"])).models) == 2
