@@ -154,11 +154,13 @@ def load_station_files(
     ]
 
     # 1. Typed values of every line, parsed once.
-    for part in assessed:
-        part.select(
-            "file_key", P.station_from_file_name(F.col("file_name")).alias("station_id"), "date", *MEASURES, "fault"
-        ).write.mode("append").parquet(f"{work}/parsed")
-    parsed = spark.read.parquet(f"{work}/parsed")
+    typed = [
+        part.select("file_key", P.station_from_file_name(F.col("file_name")).alias("station_id"), "date", *MEASURES, "fault")
+        for part in assessed
+    ]
+    for part in typed:
+        part.write.mode("append").parquet(f"{work}/parsed")
+    parsed = spark.read.schema(typed[0].schema).parquet(f"{work}/parsed")
 
     # 2. The report, materialized before the ledger changes.
     recorded = recorded_names(tables.read_ledger(spark, warehouse), spec.name)

@@ -135,3 +135,17 @@ def test_tables_stored_before_year_folders_existed_keep_their_layout(spark, work
     assert {name[:17] for name in tables.subfolders(spark, f"{workdir}/weather_data")} == {"station_id_bucket"}
     got = {r[0]: r[2] for r in tables.read_table(spark, workdir, OBSERVATIONS).collect()}
     assert len(got) == 20 and got["S03"] == 2.0
+
+
+def test_a_load_rewrites_only_the_folders_of_its_stations(spark, workdir):
+    spec = tables.for_station_loads(OBSERVATIONS, 40 * tables.ROWS_PER_STATION_FOLDER)
+    base = [("S%02d" % i, D(year, 3, 1), 1.0, 1.0, 1.0) for i in range(40) for year in range(1990, 1996)]
+    tables.write_table(spark.createDataFrame(base, OBSERVATION_SCHEMA), workdir, spec)
+    before = stored_files(workdir)
+    delta = [("S03", D(year, 3, 1), 2.0, 2.0, 2.0) for year in range(1990, 1999)]
+    tables.merge_into(spark, workdir, OBSERVATIONS, spark.createDataFrame(delta, OBSERVATION_SCHEMA))
+    after = stored_files(workdir)
+    assert len({os.path.dirname(name) for name in before}) > 20
+    assert len({os.path.dirname(name) for name in before if after.get(name) != before[name]}) == 1
+    got = {r[:2]: r[2] for r in tables.read_table(spark, workdir, OBSERVATIONS).collect()}
+    assert len(got) == 243 and got["S03", D(1998, 3, 1)] == 2.0 and got["S04", D(1993, 3, 1)] == 1.0
