@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,21 +73,31 @@ def delivery_folders(spark: SparkSession, input_root: str) -> list[str]:
     return [n for n in names if not n.startswith(("_", "."))]
 
 
-def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of one delivery folder as a ``files`` frame.
-
-    Adds ``size`` and ``uri_name``, the percent-encoded name that Spark's file
-    metadata holds.
-    """
+def folder_rows(spark: SparkSession, folder: str) -> list[Row]:
+    """One row of ``LISTING_SCHEMA`` for every file of a delivery folder."""
     base = folder.rstrip("/").rsplit("/", 1)[-1]
-    rows = [
-        (f"{base}/{e.name}", e.name, f"{base}/{e.name}", e.size, e.uri_name)
+    row = Row(*LISTING_SCHEMA.names)
+    return [
+        row(f"{base}/{e.name}", e.name, f"{base}/{e.name}", e.size, e.uri_name)
         for e in list_folder(spark, folder)
         if not e.is_dir
     ]
+
+
+def listed_files(spark: SparkSession, rows: list[Row]) -> DataFrame:
+    """Rows of ``folder_rows`` as a ``files`` frame.
+
+    Adds ``size`` and ``uri_name``, the percent-encoded name that Spark's file
+    metadata holds.
+    """
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
+def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of one delivery folder, see ``listed_files``."""
+    return listed_files(spark, folder_rows(spark, folder))
+
+
 def _decoded(uri_part: Column) -> Column:
     # Spark percent-encodes metadata paths but leaves '+' alone, which a
     # URL decoder would turn into a space.
@@ -101,13 +111,13 @@ def file_name_of_row() -> Column:
 
 def read_station_text(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     streaming: bool = False,
     uri_names: list[str] | None = None,
 ) -> DataFrame:
     """Lines of the ``*.txt`` files under ``path`` as a ``lines`` frame.
 
-    ``path`` is one folder or a glob of folders (``root/*``). Spark skips
+    ``path`` is one folder, a list or a glob of folders (``root/*``). Spark skips
     names starting with ``_`` or ``.``; the glob filter is case-sensitive.
     The separator is a bare newline so a CR stays on its line, and the
     schema is declared, never inferred. With ``uri_names`` (see

@@ -4,10 +4,12 @@ reruns, reprocessing and edge-case files."""
 from __future__ import annotations
 
 import datetime as dt
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from meteoflow.operators import clean
 from meteoflow.plans import ingest
 from meteoflow.plans.stats_jobs import refresh_yearly_stats
 from meteoflow.schemas import OBSERVATIONS, YEARLY_STATS
@@ -177,6 +179,20 @@ def test_rejected_name_loads_on_a_later_clean_arrival(spark, workdir):
     assert observations(spark, warehouse) == [("ST_C", D(1985, 1, 1), 0.5, 0.1, 0.1)]
 
 
+def test_a_replay_parses_the_lines_of_all_deliveries_together(spark, workdir):
+    for day in (1, 2, 3):
+        write_files(f"{workdir}/in/d{day}", {f"ST_{day}.txt": tsv(f"1985010{day}|5|1|1"), "ST_0.txt": tsv(f"1985010{day}|7|1|1")})
+    real = clean.assessed_station_lines
+    with mock.patch.object(clean, "assessed_station_lines", side_effect=real) as parse:
+        reports = ingest.ingest_all_deliveries(spark, f"{workdir}/in", f"{workdir}/wh")
+    assert parse.call_count == 1
+    statuses = sorted((r["delivery"], r["file_name"], r["status"]) for r in reports.collect())
+    assert statuses == [
+        ("d1", "ST_0.txt", "loaded"), ("d1", "ST_1.txt", "loaded"), ("d2", "ST_0.txt", "skipped"),
+        ("d2", "ST_2.txt", "loaded"), ("d3", "ST_0.txt", "skipped"), ("d3", "ST_3.txt", "loaded"),
+    ]
+
+
 def test_generic_loader_rejects_repeated_and_null_keys(spark, workdir):
     from meteoflow.schemas import CORN_YIELD
 
