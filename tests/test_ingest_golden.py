@@ -193,6 +193,15 @@ def test_a_replay_parses_the_lines_of_all_deliveries_together(spark, workdir):
     ]
 
 
+def test_a_file_is_judged_by_a_few_rows_however_many_days_it_has(spark):
+    # 400 days across 1970; the second file has one of them on two lines.
+    lines = spark.range(400).selectExpr("explode(array('a', 'b')) AS file_key", "date_add(DATE'1969-06-01', CAST(id AS INT)) AS date")
+    lines = lines.unionByName(spark.sql("SELECT 'b' AS file_key, DATE'1969-12-31' AS date")).selectExpr("*", "CAST(NULL AS INT) AS fault")
+    assert clean._day_spans(lines).count() <= 2 * 8
+    verdicts = {r["file_key"]: (r["n_lines"], r["reason"]) for r in clean.file_verdicts(lines).collect()}
+    assert verdicts == {"a": (400, None), "b": (401, "date on two lines")}
+
+
 def test_generic_loader_rejects_repeated_and_null_keys(spark, workdir):
     from meteoflow.schemas import CORN_YIELD
 
