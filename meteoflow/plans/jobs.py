@@ -126,15 +126,14 @@ def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_keys_across_files(spark: SparkSession, folder: str) -> DataFrame:
     """Station-days carried by two or more accepted files.
 
-    ``n_versions`` counts distinct measure triples, NULL equal to NULL
-    (distinct structs compare NULL fields as equal).
+    ``n_versions`` counts distinct measure triples, NULL equal to NULL. An
+    accepted file has a date on one line only, so a day's rows are its files.
     """
     rows = clean.clean_rows(assessed_lines(spark, folder))
-    triple = F.struct(*[F.col(m) for m in MEASURES])
-    per_key = rows.groupBy("station_id", "date").agg(
-        F.count_distinct(F.col("file_key")).alias("n_files"),
-        F.count_distinct(triple).alias("n_versions"),
-    )
+    # Rows meet by key before they are counted: few repeat within a task's input,
+    # and counting there first would hold all of it in memory.
+    versions = rows.repartition("station_id", "date").groupBy("station_id", "date", *MEASURES).agg(F.count("*").alias("n"))
+    per_key = versions.groupBy("station_id", "date").agg(F.sum("n").alias("n_files"), F.count("*").alias("n_versions"))
     return per_key.where(F.col("n_files") > 1)
 
 
