@@ -62,6 +62,30 @@ def test_interrupted_load_then_rerun_equals_clean_run(spark, workdir, stop_at):
     assert len(ledger) == len(set(ledger))
 
 
+@pytest.mark.parametrize("reprocess", [False, True])
+def test_a_replay_merges_all_its_loads_at_once_even_after_a_stop(spark, workdir, reprocess):
+    for name, files in (("d1", FIRST), ("d2", SECOND), ("d3", THIRD)):
+        write_files(f"{workdir}/in/{name}", files)
+    one_by_one = seeded(spark, f"{workdir}/one-by-one")
+    for name in ("d1", "d2", "d3"):
+        ingest.ingest_delivery(spark, f"{workdir}/in/{name}", one_by_one, reprocess=reprocess)
+
+    whole = seeded(spark, f"{workdir}/whole")
+    with mock.patch.object(tables, "_merge", wraps=tables._merge) as merge:
+        ingest.ingest_all_deliveries(spark, f"{workdir}/in", whole, reprocess=reprocess)
+    assert merge.call_count == 1
+    assert table_rows(spark, whole) == table_rows(spark, one_by_one)
+    assert tables.subfolders(spark, f"{whole}/_waiting/{OBSERVATIONS.name}") == []
+
+    stopped = seeded(spark, f"{workdir}/stopped")
+    with mock.patch.object(tables, "_merge", side_effect=RuntimeError("stopped")), pytest.raises(RuntimeError):
+        ingest.ingest_all_deliveries(spark, f"{workdir}/in", stopped, reprocess=reprocess)
+    assert rows(tables.read_ledger(spark, stopped)) == rows(tables.read_ledger(spark, one_by_one))
+    # Nothing is pending any more but for rejected files, and the next load still brings the rows in.
+    ingest.ingest_delivery(spark, f"{workdir}/in/d1", stopped)
+    assert table_rows(spark, stopped) == table_rows(spark, one_by_one)
+
+
 @pytest.mark.parametrize("reprocess", [False, True])
 def test_stream_across_restarts_equals_replay(spark, workdir, reprocess):
     drops = [("d1", FIRST), ("d2", SECOND), ("d3", THIRD)]
