@@ -5,11 +5,12 @@ every other span that could be a contact or a number. Gradient-boosted trees
 score them by format and context, and proposals above a threshold calibrated on
 held-out texts are added.
 
-The trees learn from a bounded sample. Known addresses and phone numbers,
-written in other ways at their own places, are personal data; cut too short to
-be any, they are not. Other proposals of the sample count as not personal unless
-they are written like a known span: those may well be personal data that nobody
-marked, so neither the trees nor the threshold learn from them.
+The trees learn from all texts. Known addresses and phone numbers, written in
+other ways at their own places, are personal data; cut too short to be any, they
+are not. Other proposals count as not personal unless they are written like a
+known span: those may well be personal data that nobody marked, so neither the
+trees nor the threshold learn from them. Examples that look alike to the trees
+become one with their joint weight, so training stays small for any number of texts.
 
 All work is done by built-in functions inside the row of a text. Offsets count
 code points and exclude the end. NULL texts have no spans.
@@ -26,7 +27,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.config import fresh_dir
 from meteoflow.llm.corpus import read_corpus
+from meteoflow.sources.tables import remove_own_folder
 
 # Patterns start where a run of their first characters starts (or where the last
 # match ended) and never give characters back, so that long runs take linear time.
@@ -88,10 +91,11 @@ CUT_FORMS = {
 }
 #: A rewritten phone number without its country code can be too short to be told from other numbers.
 LONG_ENOUGH = f"{_IS_CONTACT} OR length({_DIGITS}) >= 10"
-#: Characters kept on both sides of a rewritten span.
+#: Characters kept on both sides of a span to learn from.
 CONTEXT = 30
-MAX_TRAINING_TEXTS = 3_000
 PRECISION = 0.95
+#: Steps of a score within 1; the threshold lies on one of them.
+SCORE_STEPS = 1_000
 
 
 def _literal(pattern: str) -> str:
@@ -156,19 +160,26 @@ def _tree_sql(node) -> str:
     return f"IF({feature} <= {split.threshold()!r}, {_tree_sql(node.leftChild())}, {_tree_sql(node.rightChild())})"
 
 
-def _rewritten(texts: DataFrame, forms: dict[str, list[str]]) -> DataFrame:
-    """(name, open_text, s, weight): proposals that hold a known span of ``texts`` in one of ``forms``.
+def _in_context(spans: str) -> str:
+    """SQL for ``spans`` of ``open_text``, each with the text around it, in which its offsets count."""
+    start = f"least(s.start, {CONTEXT})"
+    return f"""transform({spans}, s -> named_struct(
+        'open_text', substring(open_text, s.start - {start} + 1, {start} + s.end - s.start + {CONTEXT}),
+        's', named_struct('start', {start}, 'kind', s.kind, 'end', {start} + s.end - s.start, 'found', s.found)))"""
+
+
+def _rewritten(known: DataFrame, forms: dict[str, list[str]]) -> DataFrame:
+    """(name, open_text, s, weight): proposals that hold a span of ``known`` in one of ``forms``.
 
     All forms of a span weigh as much as one proposal.
     """
     kinds = list(FORMATS)
     written = " ".join(f"WHEN {kinds.index(name)} THEN array({', '.join(ways)})" for name, ways in forms.items())
     return (
-        texts.select("name", "open_text", F.explode("base").alias("s"))
-        .selectExpr(
+        known.selectExpr(
             "name",
-            f"substring(open_text, greatest(s.start - {CONTEXT}, 0) + 1, least(s.start, {CONTEXT})) AS before",
-            f"substring(open_text, s.end + 1, {CONTEXT}) AS after",
+            "left(open_text, s.start) AS before",
+            "substring(open_text, s.end + 1) AS after",
             f"array_distinct(CASE s.kind {written} END) AS forms",
         )
         .select("name", "before", "after", (1 / F.size("forms")).alias("weight"), F.explode("forms").alias("form"))
@@ -179,47 +190,59 @@ def _rewritten(texts: DataFrame, forms: dict[str, list[str]]) -> DataFrame:
     )
 
 
-def train_span_model(docs: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> SpanModel | None:
-    """Fit on the proposals in at most ``max_texts`` texts; None when they are all alike."""
-    named = docs.select(F.xxhash64("doc_id", "text").alias("name"), "text")
-    last = named.select("name").distinct().orderBy("name").limit(max_texts).agg(F.max("name")).first()[0]
-    if last is None:
-        return None
-    texts = with_spans(named.where(F.col("name") <= last).dropDuplicates(["name"])).select(
-        "name", "open_text", "base", "proposed"
-    ).cache()
+def training_examples(docs: DataFrame, folder: str) -> DataFrame:
+    """(held_out, personal, features..., weight): what all texts teach, one row for examples that are alike.
+
+    The spans of all texts are found once and written to ``folder``. A row that
+    comes twice, with id and text, counts once.
+    """
+    texts = with_spans(docs.select(F.xxhash64("doc_id", "text").alias("name"), "text"))
+    spans = texts.selectExpr("name", f"{_in_context('base')} AS base", f"{_in_context('proposed')} AS proposed")
+    spans.dropDuplicates(["name"]).write.parquet(folder)
+    spans = docs.sparkSession.read.parquet(folder)
 
     def described(found: DataFrame, personal: float) -> DataFrame:
-        return found.selectExpr(
-            "pmod(xxhash64(name, 'fold'), 3) = 0 AS held_out",
-            f"{personal}D AS personal",
-            "weight",
-            *[f"{sql} AS {name}" for name, sql in FEATURES.items()],
+        return (
+            found.selectExpr(
+                "pmod(xxhash64(name, 'fold'), 3) = 0 AS held_out",
+                f"{personal}D AS personal",
+                "weight",
+                *[f"{sql} AS {name}" for name, sql in FEATURES.items()],
+            )
+            .groupBy("held_out", "personal", *FEATURES)
+            .agg(F.round(F.sum("weight"), 6).alias("weight"))
         )
 
-    known = described(_rewritten(texts, OTHER_FORMS).where(LONG_ENOUGH), 1.0)
-    others = texts.select("name", "open_text", F.explode("proposed").alias("s"), F.lit(1.0).alias("weight"))
-    others = described(others.unionByName(_rewritten(texts, CUT_FORMS)), 0.0)
-    written_alike = known.select(*FORMAT_FEATURES).distinct()
-    rows = known.unionByName(others.join(written_alike, list(FORMAT_FEATURES), "left_anti")).repartition(2).cache()
-    if rows.where("NOT held_out").select("personal").distinct().count() < 2:
+    known = spans.select("name", F.inline("base"))
+    others = spans.select("name", F.inline("proposed")).withColumn("weight", F.lit(1.0))
+    personal = described(_rewritten(known, OTHER_FORMS).where(LONG_ENOUGH), 1.0)
+    others = described(others.unionByName(_rewritten(known, CUT_FORMS)), 0.0)
+    written_alike = personal.select(*FORMAT_FEATURES).distinct()
+    return personal.unionByName(others.join(written_alike, list(FORMAT_FEATURES), "left_anti"))
+
+
+def train_span_model(docs: DataFrame) -> SpanModel | None:
+    """Fit on the proposals in all texts; None when they are all alike."""
+    folder = fresh_dir(docs.sparkSession, "personal-data")
+    rows = training_examples(docs, folder).repartition(2, *FEATURES).sortWithinPartitions(*FEATURES, "personal").cache()
+    kinds = rows.where("NOT held_out").select("personal").distinct().count()
+    if kinds < 2:
         rows.unpersist()
-        texts.unpersist()
+        remove_own_folder(docs.sparkSession, folder)
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     trees = GBTClassifier(labelCol="personal", weightCol="weight", maxIter=8, maxDepth=3, seed=1)
     model = trees.fit(vectors.where("NOT held_out"))
     scored = (
         model.transform(vectors.where("held_out"))
-        .select((vector_to_array("rawPrediction")[1]).alias("score"), "personal", "weight")
+        .select((F.floor(vector_to_array("rawPrediction")[1] * SCORE_STEPS) / SCORE_STEPS).alias("score"), "personal", "weight")
         .groupBy("score")
         .agg(F.sum(F.col("personal") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
         .orderBy(F.desc("score"))
-        .limit(10_000)
         .collect()
     )
     rows.unpersist()
-    texts.unpersist()
+    remove_own_folder(docs.sparkSession, folder)
     threshold, right, total = float("inf"), 0.0, 0
     for row in scored:
         right, total = right + row["right"], total + row["all"]

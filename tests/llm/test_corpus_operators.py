@@ -220,6 +220,14 @@ def test_personal_data_written_in_other_ways(spark):
     assert {r.text: r.clean for r in found.select("text", personal_data.redacted().alias("clean")).collect()} == held_out
 
 
+def test_every_text_teaches_what_personal_data_looks_like(spark, workdir):
+    # Made-up numbers, one in each text.
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "concat('order ', 1000000000 + id, ' was over') AS text")
+    examples = personal_data.training_examples(docs.union(docs.limit(10)), workdir).collect()
+    assert sum(r.weight for r in examples) == 5_000
+    assert len(examples) == 2
+
+
 def test_shards_hold_their_limit(corpus, nothing):
     found = shards.place_in_shards(corpus, 2_000)
     same([(r.doc_id, r.n_bytes) for r in found.collect()], [(i, len(text.encode())) for i, text in texts_of(corpus)])
