@@ -7,6 +7,7 @@ import datetime as dt
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meteoflow.operators import clean
@@ -193,6 +194,20 @@ def test_a_replay_parses_the_lines_of_all_deliveries_together(spark, workdir):
     ]
 
 
+def test_a_replay_takes_as_many_jobs_for_many_deliveries_as_for_few(spark, workdir):
+    def writes(deliveries):
+        root = f"{workdir}/{deliveries}"
+        for k in range(deliveries):
+            write_files(f"{root}/in/d{k}", {f"ST_{k}.txt": tsv("19850101|5|1|1"), "bad.txt": tsv("19850101|x|1|1")})
+        real = DataFrameWriter.parquet
+        with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=real) as write:
+            reports = ingest.ingest_all_deliveries(spark, f"{root}/in", f"{root}/wh")
+        assert reports.where("status = 'loaded'").count() == reports.where("status = 'rejected'").count() == deliveries
+        return write.call_count
+
+    assert writes(5) == writes(2)
+
+
 def test_a_file_is_judged_by_a_few_rows_however_many_days_it_has(spark):
     # 400 days across 1970; the second file has one of them on two lines.
     lines = spark.range(400).selectExpr("explode(array('a', 'b')) AS file_key", "date_add(DATE'1969-06-01', CAST(id AS INT)) AS date")
