@@ -86,6 +86,21 @@ def test_a_replay_merges_all_its_loads_at_once_even_after_a_stop(spark, workdir,
     assert table_rows(spark, stopped) == table_rows(spark, one_by_one)
 
 
+def test_the_history_of_a_replay_has_one_run_per_delivery(spark, workdir):
+    # "d1" sorts before "d1-late", but "d1/ST_B.txt" after "d1-late/ST_B.txt".
+    for name, files in (("d1", FIRST), ("d1-late", THIRD), ("d2", THIRD)):
+        write_files(f"{workdir}/in/{name}", files)
+    ingest.ingest_all_deliveries(spark, f"{workdir}/in", f"{workdir}/wh")
+    history = ingest.load_history(spark, f"{workdir}/wh").orderBy("run_no", "file_key").collect()
+    assert [(r.run_no, r.file_key, r.status) for r in history] == [
+        (1, "d1/ST_A.txt", "loaded"), (1, "d1/ST_B.txt", "loaded"), (1, "d1/notes.csv", "ignored"),
+        (2, "d1-late/ST_B.txt", "skipped"), (2, "d1-late/ST_D.txt", "loaded"), (2, "d1-late/ST_E.txt", "rejected"),
+        (3, "d2/ST_B.txt", "skipped"), (3, "d2/ST_D.txt", "skipped"), (3, "d2/ST_E.txt", "rejected"),
+    ]
+    starts = [r.run_at for r in history]
+    assert starts == sorted(starts) and len({(r.run_no, r.run_at) for r in history}) == 3
+
+
 @pytest.mark.parametrize("reprocess", [False, True])
 def test_stream_across_restarts_equals_replay(spark, workdir, reprocess):
     drops = [("d1", FIRST), ("d2", SECOND), ("d3", THIRD)]
