@@ -195,6 +195,15 @@ def test_a_folder_loads_alike_in_several_scans(spark, workdir):
     assert rows(tables.read_ledger(spark, f"{workdir}/parts")) == rows(tables.read_ledger(spark, f"{workdir}/whole"))
 
 
+def test_statistics_after_a_replay_equal_those_after_single_loads(spark, workdir):
+    for name, files in (("d1", FIRST), ("d2", SECOND), ("d3", THIRD)):
+        write_files(f"{workdir}/in/{name}", files)
+        ingest.ingest_delivery(spark, f"{workdir}/in/{name}", f"{workdir}/single")
+    ingest.ingest_all_deliveries(spark, f"{workdir}/in", f"{workdir}/replay")
+    stats = rows(refresh_yearly_stats(spark, f"{workdir}/replay"))
+    assert stats and stats == rows(refresh_yearly_stats(spark, f"{workdir}/single"))
+
+
 def test_statistics_catch_up_after_a_stop_before_their_refresh(spark, workdir):
     write_files(f"{workdir}/in/d1", FIRST)
     write_files(f"{workdir}/in/d2", THIRD)
